@@ -172,11 +172,11 @@ def host_vocabulary_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     per_host = docs.groupBy("host").agg(
         F.count("*").cast("bigint").alias("documents"),
         F.sum(F.size("filtered_words")).cast("bigint").alias("filtered_tokens"))
-    vocab = (docs.select("host", F.explode("filtered_words").alias("term"))
+    vocab = (docs.select(F.col("host").alias("_vh"), F.explode("filtered_words").alias("term"))
                  .filter(F.length("term") >= 2)
                  .distinct()
-                 .groupBy("host").agg(F.count("*").cast("bigint").alias("vocabulary_size")))
-    joined = per_host.join(vocab, per_host["host"].eqNullSafe(vocab["host"]), "left").drop(vocab["host"])
+                 .groupBy("_vh").agg(F.count("*").cast("bigint").alias("vocabulary_size")))
+    joined = per_host.join(vocab, per_host["host"].eqNullSafe(vocab["_vh"]), "left")
     return joined.select("host", "documents", "filtered_tokens",
                          F.coalesce("vocabulary_size", F.lit(0)).cast("bigint").alias("vocabulary_size"),
                          F.try_divide(F.col("documents").cast("double"), F.lit(total)).alias("share"))
