@@ -67,3 +67,39 @@ ftoks AS (
          list_filter(words, lambda w: NOT list_contains({STOP_WORDS_SQL_LIST}, w)) AS filtered_words
   FROM toks
 )"""
+
+
+def featurize_ctes(prefix: str, source: str, num_features: int = 20_000,
+                   idf_from: str | None = None, n_docs_sql: str | None = None) -> str:
+    """CTEs featurizing ``source(doc_id, text)`` into ``{prefix}_unit(doc_id,
+    feature, weight)``, plus ``{prefix}_idf`` and ``{prefix}_raw``.
+
+    With ``idf_from`` the IDF weights of that CTE are reused (buckets it
+    lacks get ``ln(N + 1)`` with N from ``n_docs_sql``); otherwise they are
+    fitted on ``source`` itself.
+    """
+    p = prefix
+    stop = STOP_WORDS_SQL_LIST
+    ctes = f"""{p}_occ AS (
+  SELECT doc_id, unnest(list_filter(regexp_extract_all(lower(coalesce(text, '')), '{ASCII_WORD_RUN}'),
+                                    lambda w: NOT list_contains({stop}, w))) AS term FROM {source}),
+{p}_terms AS (SELECT DISTINCT term FROM {p}_occ),
+{p}_buckets AS (SELECT term, {murmur3_bucket_sql('term', num_features)} AS feature FROM {p}_terms),
+{p}_tf AS (SELECT o.doc_id, b.feature, count(*) AS cnt FROM {p}_occ o JOIN {p}_buckets b USING (term) GROUP BY 1, 2)"""
+    if idf_from is None:
+        ctes += f""",
+{p}_idf AS (SELECT feature, count(*) AS doc_freq,
+                   ln(((SELECT count(*) FROM {source}) + 1.0) / (count(*) + 1.0)) AS idf
+            FROM {p}_tf GROUP BY feature)"""
+        idf_expr, idf_join = "i.idf", f"JOIN {p}_idf i USING (feature)"
+    else:
+        ctes += f""",
+{p}_idf AS (SELECT * FROM {idf_from})"""
+        idf_expr = f"coalesce(i.idf, ln(({n_docs_sql}) + 1.0))"
+        idf_join = f"LEFT JOIN {p}_idf i USING (feature)"
+    ctes += f""",
+{p}_raw AS (SELECT t.doc_id, t.feature, t.cnt, t.cnt * {idf_expr} AS w FROM {p}_tf t {idf_join}),
+{p}_unit AS (SELECT doc_id, feature,
+                    coalesce(w / nullif(sqrt(sum(w * w) OVER (PARTITION BY doc_id)), 0), 0.0) AS weight
+             FROM {p}_raw)"""
+    return ctes

@@ -19,28 +19,30 @@ from pyspark.sql import functions as F
 from wordloom.workspace import ensure_checkpoint_dir
 
 
-def dense_positions(df: DataFrame, key: str = "doc_id", out: str = "position",
+def dense_positions(df: DataFrame, key="doc_id", out: str = "position",
                     num_partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the 0-based rank of ``key`` (unique) in ascending order.
+    """Add ``out``: the 0-based rank of ``key`` (unique; a column name or a
+    list of them) in ascending order.
 
     The rows are range-partitioned and sorted on ``key`` and checkpointed,
     so partition contents are fixed; each row's position is its partition's
     offset (the sizes of all earlier partitions) plus its index within the
-    partition.
+    partition. Only one count per partition reaches the driver.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n, key).sortWithinPartitions(key)
+    ordered = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
                  .withColumn("_pid", F.spark_partition_id())
                  .withColumn("_mid", F.monotonically_increasing_id())
                  .checkpoint(eager=True))
     sizes = ordered.groupBy("_pid").count().collect()
-    offsets, running = {}, 0
+    offsets, running = [], 0
     for row in sorted(sizes, key=lambda r: r["_pid"]):
-        offsets[row["_pid"]] = running
+        offsets.append((row["_pid"], running))
         running += row["count"]
-    offset_table = spark.createDataFrame(sorted(offsets.items()), "_pid int, _offset bigint")
+    offset_table = spark.createDataFrame(offsets, "_pid int, _offset bigint")
     # One row per partition: a bounded table.
     within = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     return (ordered.join(F.broadcast(offset_table), "_pid")
