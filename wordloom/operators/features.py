@@ -115,12 +115,16 @@ def transform_with(model: PipelineModel, docs: DataFrame) -> DataFrame:
 def idf_weights(spark: SparkSession, idf_model: IDFModel) -> DataFrame:
     """``(feature, doc_freq, idf)`` for every bucket seen in the fit corpus.
 
-    Built from the fitted model, which holds ``num_features`` entries.
+    Built from the fitted model, which holds ``num_features`` entries; they
+    travel as one row of two arrays and are exploded inside Spark.
     """
-    doc_freq = idf_model.docFreq
-    weights = idf_model.idf.toArray()
-    rows = [(i, int(d), float(weights[i])) for i, d in enumerate(doc_freq) if d > 0]
-    return spark.createDataFrame(rows, "feature int, doc_freq bigint, idf double")
+    arrays = spark.createDataFrame(
+        [([int(d) for d in idf_model.docFreq], idf_model.idf.toArray().tolist())],
+        "doc_freq array<bigint>, idf array<double>")
+    return (arrays.select(F.posexplode(F.arrays_zip("doc_freq", "idf")).alias("feature", "e"))
+                  .filter(F.col("e.doc_freq") > 0)
+                  .select(F.col("feature").cast("int"), F.col("e.doc_freq").alias("doc_freq"),
+                          F.col("e.idf").alias("idf")))
 
 
 def term_buckets(terms: DataFrame, num_features: int = NUM_FEATURES,
