@@ -105,3 +105,48 @@ SELECT {num_features} AS num_features, coalesce(sum(c), 0)::BIGINT AS distinct_t
 
 
 HASH_SIZE_COMPARISON_SQL = f"{_hash_size_row(20_000)}\nUNION ALL\n{_hash_size_row(1_000)}"
+
+DOCUMENT_FEATURE_REPORT_SQL = f"""WITH {HASHED_CTES},
+stats AS (SELECT r.doc_id, count(*) FILTER (WHERE r.w <> 0) AS tnz, sqrt(sum(r.w * r.w)) AS tnorm
+          FROM raw r GROUP BY r.doc_id),
+ustats AS (SELECT doc_id, count(*) FILTER (WHERE weight <> 0) AS unz, sqrt(sum(weight * weight)) AS unorm
+           FROM unit GROUP BY doc_id)
+SELECT f.doc_id, substr(f.text, 1, 100) || '...' AS preview,
+       len(f.words)::INTEGER AS token_count, array_to_string(f.words[1:10], ', ') || '...' AS first_tokens,
+       len(f.filtered_words)::INTEGER AS filtered_count,
+       array_to_string(f.filtered_words[1:10], ', ') || '...' AS first_filtered,
+       20000 AS size, coalesce(s.tnz, 0)::INTEGER AS tfidf_nonzeros, coalesce(s.tnorm, 0.0) AS tfidf_norm,
+       coalesce(u.unz, 0)::INTEGER AS unit_nonzeros, coalesce(u.unorm, 0.0) AS unit_norm
+FROM ftoks f LEFT JOIN stats s USING (doc_id) LEFT JOIN ustats u USING (doc_id)"""
+
+# MLlib's whitespace tokenizer: lower-case, split at each of space, \\t, \\n,
+# \\x0B, \\f, \\r; trailing empty tokens dropped, so blank text gives no token
+# and the empty text one empty token.
+_WS = "[ \\t\\n\\x0B\\f\\r]"
+WHITESPACE_WORDS_CTE = f"""corpus AS (SELECT doc_id, coalesce(any_value(text), '') AS text FROM web_docs GROUP BY doc_id),
+wtoks AS (SELECT doc_id, text,
+                 CASE WHEN text = '' THEN ['']
+                      WHEN regexp_replace(lower(text), '{_WS}+$', '') = '' THEN []::VARCHAR[]
+                      ELSE string_split_regex(regexp_replace(lower(text), '{_WS}+$', ''), '{_WS}') END AS words
+          FROM corpus)"""
+
+WHITESPACE_TOKENS_SQL = f"""WITH {WHITESPACE_WORDS_CTE}
+SELECT doc_id, words FROM wtoks"""
+
+
+def _whitespace_featurize_sql() -> str:
+    from wordloom.functions.sql_text import STOP_WORDS_SQL_LIST
+
+    return f"""WITH {WHITESPACE_WORDS_CTE},
+occ AS (SELECT doc_id, unnest(list_filter(words, lambda w: NOT list_contains({STOP_WORDS_SQL_LIST}, w))) AS term
+        FROM wtoks),
+terms AS (SELECT DISTINCT term FROM occ),
+buckets AS (SELECT term, {murmur3_bucket_sql('term', 20000)} AS feature FROM terms),
+tf AS (SELECT o.doc_id, b.feature, count(*) AS cnt FROM occ o JOIN buckets b USING (term) GROUP BY 1, 2),
+idf AS (SELECT feature, ln(((SELECT count(*) FROM corpus) + 1.0) / (count(*) + 1.0)) AS idf FROM tf GROUP BY feature),
+raw AS (SELECT tf.doc_id, tf.feature, tf.cnt * idf.idf AS w FROM tf JOIN idf USING (feature))
+SELECT doc_id, feature::INTEGER AS feature,
+       coalesce(w / nullif(sqrt(sum(w * w) OVER (PARTITION BY doc_id)), 0), 0.0) AS weight FROM raw"""
+
+
+FEATURIZE_CORPUS_WHITESPACE_SQL = _whitespace_featurize_sql()

@@ -20,3 +20,9 @@ allc AS (SELECT a.doc_id, b.doc_id AS neighbor_id, coalesce(d.score, 0.0) AS sco
 ranked AS (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY round(score, 6) DESC, neighbor_id) AS rank
            FROM allc)
 SELECT doc_id, rank::INTEGER AS rank, neighbor_id, score AS cosine_similarity FROM ranked WHERE rank <= 10"""
+
+NEAR_DUPLICATE_CLUSTERS_SQL = f"""WITH RECURSIVE {_BASE.replace("corpus AS", "corpus AS", 1)},
+edges AS (SELECT doc_id_a AS s, doc_id_b AS t FROM dots WHERE score >= 0.9),
+reach(s, t) AS (SELECT s, t FROM edges UNION SELECT r.s, e.t FROM reach r JOIN edges e ON r.t = e.s),
+comp AS (SELECT s AS doc_id, least(s, min(t)) AS cluster_id FROM reach GROUP BY s)
+SELECT doc_id, cluster_id, (count(*) OVER (PARTITION BY cluster_id))::BIGINT AS cluster_size FROM comp"""
