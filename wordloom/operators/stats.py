@@ -4,10 +4,10 @@ All statistics are aggregations with a partial (map-side) step, so the
 shuffle carries at most one row per key per map task: a term that occurs a
 billion times costs as much as a term that occurs once per task.
 
-Per-document term counts are aggregated on ``(doc_id, term)`` right after
-the corpus has been deduplicated on ``doc_id``; the data is then already
-clustered by ``doc_id`` and Spark reuses that partitioning instead of
-shuffling the tokens again.
+Per-document term counts are aggregated on ``(doc_id, term)``; all tokens
+of a document sit in one map task, so the map-side step already collapses
+a document's repeated terms and the shuffle carries one row per distinct
+term per document.
 """
 
 from __future__ import annotations

@@ -80,16 +80,17 @@ def read_web_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "web_docs")
 
 
-def unique_records(df: DataFrame, key: str = "doc_id") -> DataFrame:
-    """One row per key.
-
-    Repeated deliveries of a crawl record are identical rows, so any copy
-    will do. Spark plans this as a partial aggregation before the shuffle:
-    however often one record is re-delivered, each map task sends it once.
-    The result is hash-partitioned on the key, which later per-document
-    aggregations reuse without another shuffle.
+def unique_records(df: DataFrame) -> DataFrame:
+    """One row per ``doc_id``.
+
+    A re-delivered crawl record is an identical row (every column equal),
+    so dropping duplicate rows leaves one row per ``doc_id``. Spark plans
+    this as a hash aggregation on the row itself, with a map-side step that
+    removes copies before the shuffle (and is skipped when a task finds
+    almost none), and no sort: deduplicating on ``doc_id`` alone would
+    carry the text in an aggregation buffer and force a sort-based plan.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def load_corpus(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
