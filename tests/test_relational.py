@@ -108,3 +108,18 @@ def test_multi_query_fill_and_exclusion(spark):
         (100, 1, 2), (100, 2, 3), (100, 3, 4),
         (200, 1, 1), (200, 2, 2), (200, 3, 3), (200, 4, 4)]
     assert got[0]["cosine_similarity"] == pytest.approx(0.6)
+
+
+def test_vocabulary_pipeline_agrees_with_relational_vectors(spark):
+    from wordloom.functions.vectors import to_postings
+
+    docs = _docs(spark)
+    vocab = voc.fit_vocabulary(docs, 5)
+    idf = voc.idf_of_vocabulary(vocab, 5)
+    rel = {(r["doc_id"], r["term_index"]): r["weight"]
+           for r in voc.tfidf_vectors(voc.count_vectors(docs, vocab), idf).collect()}
+    model = voc.vocabulary_pipeline(vocab, docs.select("doc_id", "text"))
+    out = to_postings(model.transform(docs.select("doc_id", "text")), "count_normalized_features", "doc_id")
+    piped = {(r["doc_id"], r["feature"]): r["weight"] for r in out.collect()}
+    assert set(piped) == set(rel)
+    assert all(piped[k] == pytest.approx(rel[k]) for k in rel)
