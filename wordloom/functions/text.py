@@ -92,7 +92,7 @@ def crawl_time(ts: Column | str = "timestamp") -> Column:
     empty, other layouts and impossible dates (such as a zero date) give null.
     """
     c = _col(ts)
-    well_formed = c.rlike(r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}Z| \d{2}:\d{2}:\d{2})$")
+    well_formed = c.rlike(r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}Z| \d{2}:\d{2}:\d{2})\z")
     canonical = F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, 12, 8), F.lit("+00:00"))
     return F.when(well_formed, F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ssXXX")))
 
