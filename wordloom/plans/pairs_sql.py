@@ -26,3 +26,12 @@ edges AS (SELECT doc_id_a AS s, doc_id_b AS t FROM dots WHERE score >= 0.9),
 reach(s, t) AS (SELECT s, t FROM edges UNION SELECT r.s, e.t FROM reach r JOIN edges e ON r.t = e.s),
 comp AS (SELECT s AS doc_id, least(s, min(t)) AS cluster_id FROM reach GROUP BY s)
 SELECT doc_id, cluster_id, (count(*) OVER (PARTITION BY cluster_id))::BIGINT AS cluster_size FROM comp"""
+
+NEAR_DUPLICATE_HOSTS_SQL = f"""WITH {_BASE},
+hosts AS (SELECT doc_id, lower(trim(any_value(host))) AS host FROM web_docs GROUP BY doc_id),
+crossing AS (SELECT DISTINCT d.doc_id_a AS doc_id FROM dots d
+             JOIN hosts ha ON ha.doc_id = d.doc_id_a JOIN hosts hb ON hb.doc_id = d.doc_id_b
+             WHERE d.score >= 0.9 AND ha.host <> hb.host)
+SELECT h.host, count(*)::BIGINT AS documents, count(c.doc_id)::BIGINT AS cross_host_duplicates,
+       count(c.doc_id) / count(*)::DOUBLE AS duplicate_share
+FROM hosts h LEFT JOIN crossing c USING (doc_id) WHERE h.host IS NOT NULL GROUP BY h.host"""
