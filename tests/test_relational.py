@@ -123,3 +123,22 @@ def test_vocabulary_pipeline_agrees_with_relational_vectors(spark):
     piped = {(r["doc_id"], r["feature"]): r["weight"] for r in out.collect()}
     assert set(piped) == set(rel)
     assert all(piped[k] == pytest.approx(rel[k]) for k in rel)
+
+
+def test_read_json_corpus_round_trip(spark, tmp_path):
+    import gzip
+    import json
+
+    from wordloom.sources.corpus import read_json_corpus
+
+    # Records made up for the test; one lacks text, one has an extra field.
+    records = [{"text": "café one", "timestamp": "2021-03-01T00:00:00Z", "url": "http://a.example"},
+               {"timestamp": "2021-03-02T00:00:00Z", "url": "http://b.example"},
+               {"text": "three", "lang": "en", "url": None, "timestamp": None}]
+    path = tmp_path / "feed.jsonl.gz"
+    with gzip.open(path, "wt", encoding="utf-8") as fh:
+        for rec in records:
+            fh.write(json.dumps(rec) + "\n")
+    rows = [tuple(r) for r in read_json_corpus(spark, str(path)).collect()]
+    assert rows == [("café one", "2021-03-01T00:00:00Z", "http://a.example"),
+                    (None, "2021-03-02T00:00:00Z", "http://b.example"), ("three", None, None)]

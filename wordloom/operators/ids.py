@@ -12,7 +12,6 @@ None of these gathers the corpus in one place:
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,6 +76,3 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int = 42,
     u = (F.xxhash64(F.col(key), F.lit(seed)).bitwiseAND(F.lit(mask))) / float(1 << 53)
     return df.filter(u < F.lit(float(fraction)))
 
-
-def persist_disk(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)

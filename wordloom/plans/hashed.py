@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import text_preview, token_preview
-from wordloom.functions.vectors import vector_nonzeros, vector_norm, vector_size
+from wordloom.functions.vectors import vector_nonzeros, vector_norm, vector_size, vector_sparsity
 from wordloom.operators import features as feat
 from wordloom.operators import search
 from wordloom.workspace import new_run_dir
@@ -93,8 +93,7 @@ def vector_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = hashed_corpus(spark, data_dir).docs
     return docs.select("doc_id", vector_size("raw_features").cast("int").alias("size"),
                        vector_nonzeros("raw_features").cast("int").alias("nonzeros"),
-                       (F.lit(1.0) - vector_nonzeros("raw_features") / vector_size("raw_features"))
-                       .alias("sparsity"))
+                       vector_sparsity("raw_features").alias("sparsity"))
 
 
 def lookup_document(spark: SparkSession, data_dir: str, doc_id=None) -> DataFrame:
