@@ -93,7 +93,8 @@ def first_docs(doc_ids: DataFrame, n: int) -> DataFrame:
 
 
 def multi_query_top_k(queries: DataFrame, query_postings: DataFrame, postings: DataFrame,
-                      doc_ids: DataFrame, broadcast_rows: int = 200_000) -> DataFrame:
+                      doc_ids: DataFrame, broadcast_rows: int = 200_000,
+                      fill: bool = True) -> DataFrame:
     """Top-k documents for many queries at once.
 
     ``queries``: ``(qid, k, exclude_id)``, one row per query, ``k > 0``;
@@ -106,9 +107,8 @@ def multi_query_top_k(queries: DataFrame, query_postings: DataFrame, postings: D
     entries are skipped as they add nothing. The query side is broadcast
     only when a count shows it is small; otherwise both sides shuffle on
     ``feature`` and adaptive execution splits skewed features. Lists
-    shorter than ``k`` are filled with the smallest ids that scored 0:
-    each query adds its positions ``0..k`` of the ``kmax + 1`` smallest ids
-    with an equi-join on position, never a cross product.
+    shorter than ``k`` are filled with the smallest ids that scored 0
+    (``zero_fill``); with ``fill=False`` only positive scores are listed.
     """
     qp = query_postings.filter(F.col("qweight") != 0)
     if qp.limit(broadcast_rows + 1).count() <= broadcast_rows:
@@ -119,13 +119,25 @@ def multi_query_top_k(queries: DataFrame, query_postings: DataFrame, postings: D
     kmax = queries.agg(F.max("k")).first()[0]
     if kmax is None:
         return positive.limit(0).select("qid", F.lit(0).alias("rank"), "doc_id", SCORE)
-    fill_pool = first_docs(doc_ids, int(kmax) + 1)
-    fill = (queries.select("qid", F.explode(F.sequence(F.lit(0), F.col("k"))).alias("pos"))
-                   .join(fill_pool, "pos")
-                   .select("qid", "doc_id", F.lit(0.0).alias(SCORE)))
-    candidates = (positive.unionByName(fill)
+    if fill:
+        positive = positive.unionByName(zero_fill(queries, doc_ids, int(kmax)))
+    candidates = (positive
                           .groupBy("qid", "doc_id").agg(F.max(SCORE).alias(SCORE))
                           .join(queries.select("qid", "k", "exclude_id"), "qid")
                           .filter(F.col("exclude_id").isNull() | (F.col("doc_id") != F.col("exclude_id"))))
     ranked = top_k_per_group(candidates, "qid", ranking_order(), int(kmax))
     return ranked.filter(F.col("rank") <= F.col("k")).select("qid", "rank", "doc_id", SCORE)
+
+
+def zero_fill(queries: DataFrame, doc_ids: DataFrame, kmax: int) -> DataFrame:
+    """``(qid, doc_id, 0.0)`` candidates that complete short lists.
+
+    Each query takes positions ``0..k`` of the ``kmax + 1`` smallest ids
+    (an equi-join on position, never a cross product): after leaving out
+    the query itself and its positive-scoring documents, at least the
+    missing number of ids remains among them.
+    """
+    pool = first_docs(doc_ids, kmax + 1)
+    return (queries.select("qid", F.explode(F.sequence(F.lit(0), F.col("k"))).alias("pos"))
+                   .join(pool, "pos")
+                   .select("qid", "doc_id", F.lit(0.0).alias(SCORE)))
