@@ -40,9 +40,22 @@ def term_document_frequency(docs: DataFrame, words: str = "filtered_words") -> D
 
 def vocabulary_size_of(docs: DataFrame, words: str = "filtered_words",
                        min_length: int = 2) -> DataFrame:
-    """One row: distinct terms with at least ``min_length`` characters."""
-    terms = docs.select(F.explode(words).alias("term")).filter(F.length("term") >= min_length)
-    return terms.agg(F.count_distinct("term").cast("bigint").alias("vocabulary_size"))
+    """One row: distinct terms with at least ``min_length`` characters.
+
+    Each document contributes its distinct terms only, so the rows that
+    reach the distinct aggregation shrink before the shuffle.
+    """
+    return distinct_terms(docs, words, min_length).agg(
+        F.count("*").cast("bigint").alias("vocabulary_size"))
+
+
+def distinct_terms(docs: DataFrame, words: str = "filtered_words", min_length: int = 0) -> DataFrame:
+    """``(term)``: every distinct term of the corpus (optionally only those
+    with at least ``min_length`` characters)."""
+    kept = F.array_distinct(F.col(words))
+    if min_length > 0:
+        kept = F.filter(kept, lambda w: F.length(w) >= min_length)
+    return docs.select(F.explode(kept).alias("term")).distinct()
 
 
 def approx_vocabulary_size_of(docs: DataFrame, words: str = "filtered_words",
@@ -52,7 +65,8 @@ def approx_vocabulary_size_of(docs: DataFrame, words: str = "filtered_words",
     Each task keeps a fixed-size sketch, so memory does not grow with the
     vocabulary and no term is shuffled.
     """
-    terms = docs.select(F.explode(words).alias("term")).filter(F.length("term") >= min_length)
+    per_doc = F.filter(F.array_distinct(F.col(words)), lambda w: F.length(w) >= min_length)
+    terms = docs.select(F.explode(per_doc).alias("term"))
     return terms.agg(F.approx_count_distinct("term", rsd).cast("bigint")
                      .alias("vocabulary_size_estimate"))
 

@@ -200,8 +200,7 @@ def top_terms_per_host(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 
 def term_buckets(spark: SparkSession, data_dir: str, num_features: int = 20_000) -> DataFrame:
     """``(term, feature)``: the hash bucket of every distinct filtered term."""
-    terms = (token_docs(spark, data_dir).select(F.explode("filtered_words").alias("term"))
-             .distinct())
+    terms = stats.distinct_terms(token_docs(spark, data_dir))
     return bucket_terms(terms, num_features).select("term", "feature")
 
 
@@ -223,8 +222,7 @@ def hash_size_comparison(spark: SparkSession, data_dir: str, sizes=(20_000, 1_00
     """Per hash size: distinct terms, occupied buckets, colliding terms and
     the largest bucket."""
     out = None
-    terms = (token_docs(spark, data_dir).select(F.explode("filtered_words").alias("term"))
-             .distinct().persist())
+    terms = stats.distinct_terms(token_docs(spark, data_dir)).persist()
     for n in sizes:
         per_bucket = (bucket_terms(terms, n).groupBy("feature")
                       .agg(F.count("*").alias("c")))
