@@ -142,3 +142,26 @@ def test_read_json_corpus_round_trip(spark, tmp_path):
     rows = [tuple(r) for r in read_json_corpus(spark, str(path)).collect()]
     assert rows == [("café one", "2021-03-01T00:00:00Z", "http://a.example"),
                     (None, "2021-03-02T00:00:00Z", "http://b.example"), ("three", None, None)]
+
+
+def test_heavy_hitters_bounds(spark):
+    import random as rnd_mod
+
+    from wordloom.operators.heavy_hitters import reduce_summary, top_terms_bounded
+
+    rnd = rnd_mod.Random(5)
+    # A Zipf-like token stream made up for the test.
+    tokens = [f"t{min(int(rnd.paretovariate(1.1)), 5000)}" for _ in range(50_000)]
+    df = spark.createDataFrame([(t,) for t in tokens], "term string").repartition(7)
+    got = {r["term"]: r["estimated_count"] for r in top_terms_bounded(df, k=20, epsilon=0.001).collect()}
+    true = {}
+    for t in tokens:
+        true[t] = true.get(t, 0) + 1
+    ranked = sorted(true.values(), reverse=True)
+    kth, slack = ranked[19], 0.001 * len(tokens)
+    assert len(got) <= 20
+    assert all(true[t] <= c <= true[t] + slack for t, c in got.items())
+    assert all(t in got for t, c in true.items() if c > kth + slack)
+    import pandas as pd
+    reduced = reduce_summary(pd.Series({"a": 5, "b": 3, "c": 1, "d": 1}), 2)
+    assert reduced.to_dict() == {"a": 4, "b": 2}

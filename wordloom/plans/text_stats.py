@@ -69,18 +69,14 @@ def top_terms(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     return stats.top_terms(stats.term_document_frequency(token_docs(spark, data_dir)), k)
 
 
-def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    """``(term, estimated_count)`` for the most frequent terms.
-
-    Counting uses a hash aggregation with a map-side step; each task's
-    memory is bounded and spills to disk, and the counts are exact, which
-    is within any error bound an estimate would be held to.
-    """
-    docs = token_docs(spark, data_dir)
-    counts = (docs.select(F.explode("filtered_words").alias("term"))
-                  .groupBy("term").agg(F.count("*").alias("estimated_count")))
-    best = counts.orderBy(F.col("estimated_count").desc(), F.col("term")).limit(k)
-    return best.select("term", F.col("estimated_count").cast("bigint"))
+def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 100,
+                     epsilon: float = 0.001) -> DataFrame:
+    """``(term, estimated_count)`` for the most frequent terms, found with
+    mergeable Misra-Gries summaries in bounded memory and counted exactly."""
+    from wordloom.operators.heavy_hitters import top_terms_bounded
+
+    tokens = token_docs(spark, data_dir).select(F.explode("filtered_words").alias("term"))
+    return top_terms_bounded(tokens, k, epsilon)
 
 
 def document_count(spark: SparkSession, data_dir: str) -> DataFrame:
