@@ -86,13 +86,16 @@ class Featurized:
 
 def fit_hashing_tfidf(corpus: DataFrame, num_features: int = NUM_FEATURES,
                       tokenizer: str = "regex", min_doc_freq: int = 0,
-                      stop_words=None, keep=("doc_id",)) -> Featurized:
+                      stop_words=None, keep=("doc_id",), derive=None) -> Featurized:
     """Fit the hashed TF-IDF pipeline on ``corpus`` and transform it.
 
     Term counts are computed once: the ``keep`` columns and the hashed
     counts are persisted (memory, spilling to disk) between the IDF fit and
     the transform, so the text is read and tokenized a single time. A lost
     executor only recomputes its own partitions from the short lineage.
+    ``derive`` maps names to columns computed from ``text``, ``words`` and
+    ``filtered_words`` before caching (previews, counts), so small derived
+    values are kept instead of whole texts.
     """
     pipeline = hashing_tfidf_pipeline(num_features, tokenizer, min_doc_freq, stop_words)
     stages = pipeline.getStages()
@@ -100,7 +103,9 @@ def fit_hashing_tfidf(corpus: DataFrame, num_features: int = NUM_FEATURES,
     tf = corpus
     for stage in counting:
         tf = stage.transform(tf)
-    cols = list(dict.fromkeys([*keep, "tf_features"]))
+    if derive:
+        tf = tf.withColumns(dict(derive))
+    cols = list(dict.fromkeys([*keep, *(derive or {}), "tf_features"]))
     tf = tf.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
     idf_model = idf.fit(tf)
     docs = normalizer.transform(idf_model.transform(tf))

@@ -16,15 +16,15 @@ from wordloom.functions.vectors import vector_nonzeros, vector_norm, vector_size
 from wordloom.operators import features as feat
 from wordloom.operators import search
 from wordloom.workspace import new_run_dir
-from wordloom.sources.corpus import load_corpus
+from wordloom.sources.corpus import load_corpus, texts_of
 
 
 def hashed_corpus(spark: SparkSession, data_dir: str, num_features: int = feat.NUM_FEATURES,
-                  tokenizer: str = "regex", keep=("doc_id",)) -> feat.Featurized:
+                  tokenizer: str = "regex", keep=("doc_id",), derive=None) -> feat.Featurized:
     """Fit and apply the hashed TF-IDF featurizer on the corpus."""
     cols = ["text"] + [c for c in keep if c not in ("doc_id", "text", "words", "filtered_words")]
     corpus = load_corpus(spark, data_dir, cols)
-    return feat.fit_hashing_tfidf(corpus, num_features, tokenizer, keep=keep)
+    return feat.fit_hashing_tfidf(corpus, num_features, tokenizer, keep=keep, derive=derive)
 
 
 def featurize_and_store(spark: SparkSession, data_dir: str, job: str,
@@ -100,17 +100,18 @@ def lookup_document(spark: SparkSession, data_dir: str, doc_id=None) -> DataFram
     """One document's text and unit vector entries, the query side of a search.
 
     A featureless document gives one row with null feature and weight; an
-    unknown id gives no rows.
+    unknown id gives no rows. Only this document's text is read back.
     """
-    fitted = hashed_corpus(spark, data_dir, keep=("doc_id", "text"))
+    fitted = hashed_corpus(spark, data_dir)
     docs = fitted.docs
     if doc_id is None:
         doc_id = search.smallest_doc_id(docs)
-    one = docs.filter(F.col("doc_id") == F.lit(doc_id))
+    if not search.contains_doc(docs, doc_id):
+        return spark.createDataFrame([], "doc_id bigint, text string, feature int, weight double")
+    one = docs.filter(F.col("doc_id") == F.lit(doc_id)).join(texts_of(spark, data_dir, [doc_id]), "doc_id")
     raw = F.unwrap_udt("features")
     entries = F.arrays_zip(raw["indices"].alias("feature"), raw["values"].alias("weight"))
-    return (one.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
-                       F.explode_outer(entries).alias("_e"))
+    return (one.select("doc_id", "text", F.explode_outer(entries).alias("_e"))
                .select("doc_id", "text", F.col("_e.feature").cast("int").alias("feature"),
                        F.col("_e.weight").alias("weight")))
 
@@ -129,21 +130,25 @@ def document_cosine_scores(spark: SparkSession, data_dir: str, query_id=None) ->
 def similar_documents(spark: SparkSession, data_dir: str, query_id=None, k: int = 10,
                       num_features: int = feat.NUM_FEATURES) -> tuple[DataFrame, object, DataFrame]:
     """``(rank, doc_id, text, cosine_similarity)`` of the k documents closest
-    to the query, plus the query id and the featurized corpus."""
-    fitted = hashed_corpus(spark, data_dir, num_features, keep=("doc_id", "text"))
+    to the query, plus the query id and ``(doc_id, text)`` of the query.
+
+    Only ids and vectors are cached; the texts of the query and its ``k``
+    hits are read back by id afterwards.
+    """
+    fitted = hashed_corpus(spark, data_dir, num_features)
     docs = fitted.docs
     if query_id is None:
         query_id = search.smallest_doc_id(docs)
+    schema = f"rank int, doc_id bigint, text string, {search.SCORE} double"
     if not search.contains_doc(docs, query_id) or k <= 0:
-        empty = docs.limit(0).select(F.lit(0).alias("rank"), "doc_id",
-                                     F.lit("").alias("text"), F.lit(0.0).alias(search.SCORE))
-        return empty, query_id, docs
+        return spark.createDataFrame([], schema), query_id, spark.createDataFrame([], "doc_id bigint, text string")
     scores = search.cosine_scores(fitted.unit_postings(), docs, query_id)
-    best = search.top_k(scores, k, exclude_id=query_id)
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    hits = (best.join(texts, "doc_id")
-                .select("rank", "doc_id", "text", search.SCORE))
-    return hits, query_id, docs
+    best = search.top_k(scores, k, exclude_id=query_id).collect()
+    texts = texts_of(spark, data_dir, [r["doc_id"] for r in best] + [query_id]).persist()
+    ranked = spark.createDataFrame([(r["rank"], r["doc_id"], r[search.SCORE]) for r in best],
+                                   f"rank int, doc_id bigint, {search.SCORE} double")
+    hits = ranked.join(texts, "doc_id").select("rank", "doc_id", "text", search.SCORE)
+    return hits, query_id, texts.filter(F.col("doc_id") == F.lit(query_id))
 
 
 def similar_documents_top10(spark: SparkSession, data_dir: str, query_id=None,
@@ -151,10 +156,8 @@ def similar_documents_top10(spark: SparkSession, data_dir: str, query_id=None,
     """The k documents most similar to one query, and a written report."""
     from wordloom.plans.reports import write_similarity_report
 
-    hits, query_id, docs = similar_documents(spark, data_dir, query_id, k)
-    hits = hits.persist()
+    hits, query_id, query = similar_documents(spark, data_dir, query_id, k)
     run = new_run_dir(spark, "similar_documents_top10")
-    query = docs.filter(F.col("doc_id") == F.lit(query_id)).select("doc_id", "text")
     write_similarity_report(query, hits, f"{run}/report")
     return hits.orderBy("rank")
 
@@ -191,15 +194,22 @@ def corpus_stats(docs: DataFrame, vocabulary_size: int, num_features: int) -> Da
                       F.col("_first.u").alias("unit_norm"))
 
 
+def report_columns() -> dict:
+    """Small per-document report values, computed before caching."""
+    return {
+        "preview": text_preview("text", 100),
+        "token_count": F.size("words").cast("int"),
+        "first_tokens": token_preview("words"),
+        "filtered_count": F.size("filtered_words").cast("int"),
+        "first_filtered": token_preview("filtered_words"),
+    }
+
+
 def feature_report_rows(docs: DataFrame) -> DataFrame:
-    """Per-document report columns from featurized documents."""
+    """Per-document report columns from featurized documents that carry
+    ``report_columns``."""
     return docs.select(
-        "doc_id",
-        text_preview("text", 100).alias("preview"),
-        F.size("words").cast("int").alias("token_count"),
-        token_preview("words").alias("first_tokens"),
-        F.size("filtered_words").cast("int").alias("filtered_count"),
-        token_preview("filtered_words").alias("first_filtered"),
+        "doc_id", "preview", "token_count", "first_tokens", "filtered_count", "first_filtered",
         vector_size("raw_features").cast("int").alias("size"),
         vector_nonzeros("raw_features").cast("int").alias("tfidf_nonzeros"),
         vector_norm("raw_features").alias("tfidf_norm"),
@@ -213,7 +223,7 @@ def document_feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
     written as text lines, one record per document."""
     from wordloom.plans.reports import write_feature_report
 
-    fitted = hashed_corpus(spark, data_dir, keep=("doc_id", "text", "words", "filtered_words"))
+    fitted = hashed_corpus(spark, data_dir, derive=report_columns())
     rows = feature_report_rows(fitted.docs)
     run = new_run_dir(spark, "document_feature_report")
     rows.write.parquet(f"{run}/table")

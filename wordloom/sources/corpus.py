@@ -106,6 +106,21 @@ def load_corpus(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     return unique_records(df)
 
 
+def texts_of(spark: SparkSession, data_dir: str, doc_ids) -> DataFrame:
+    """``(doc_id, text)`` of a few documents (null text as empty).
+
+    The ids are a short literal list, pushed to the Parquet scan as an
+    ``IN`` filter, so row groups without them are skipped and only their
+    copies are deduplicated.
+    """
+    ids = [int(i) for i in doc_ids]
+    rows = read_web_docs(spark, data_dir).select("doc_id", "text")
+    if not ids:
+        return rows.limit(0)
+    return (rows.filter(F.col("doc_id").isin(ids)).distinct()
+                .select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text")))
+
+
 def read_json_corpus(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read JSON Lines files (gzip included) with a declared schema.
 
