@@ -165,3 +165,31 @@ def test_heavy_hitters_bounds(spark):
     import pandas as pd
     reduced = reduce_summary(pd.Series({"a": 5, "b": 3, "c": 1, "d": 1}), 2)
     assert reduced.to_dict() == {"a": 4, "b": 2}
+
+
+def test_replace_rows_rewrites_only_touched_buckets(spark, tmp_path):
+    import os
+
+    from wordloom.operators import tables
+
+    path = str(tmp_path / "table")
+    base = spark.createDataFrame([(i, f"v{i}") for i in range(40)], "doc_id long, value string")
+    tables.write_bucketed(base, path, buckets=8)
+    before = {b: os.path.getmtime(os.path.join(path, b)) for b in os.listdir(path) if b.startswith("bucket=")}
+    changed = spark.createDataFrame([(3,), (5,), (100,)], "doc_id long")
+    replacement = spark.createDataFrame([(3, "new3"), (100, "new100")], "doc_id long, value string")
+    tables.replace_rows(spark, path, changed, replacement, buckets=8)
+    got = {r["doc_id"]: r["value"] for r in tables.read_bucketed(spark, path).collect()}
+    want = {i: f"v{i}" for i in range(40) if i not in (3, 5)}
+    want.update({3: "new3", 100: "new100"})
+    assert got == want
+    touched = {r[0] for r in changed.select(tables.bucket_of("doc_id", 8)).collect()}
+    for b, t in before.items():
+        if int(b.split("=")[1]) not in touched:
+            assert os.path.getmtime(os.path.join(path, b)) == t
+    # Deleting every row of a bucket removes the bucket.
+    one_bucket = [r["doc_id"] for r in tables.read_bucketed(spark, path)
+                  .filter("bucket = 0").select("doc_id").collect()]
+    keys = spark.createDataFrame([(i,) for i in one_bucket], "doc_id long")
+    tables.replace_rows(spark, path, keys, replacement.limit(0), buckets=8)
+    assert tables.read_bucketed(spark, path).filter("bucket = 0").count() == 0

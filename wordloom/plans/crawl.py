@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wordloom.functions.text import (
     crawl_time, n_chars, normalized_host, regex_words, utc_date,
 )
-from wordloom.operators import ids, revisions
+from wordloom.operators import ids, revisions, tables
 from wordloom.sources import feed
 from wordloom.sources.corpus import load_corpus, read_table, read_web_docs, unique_records
 from wordloom.workspace import new_run_dir
@@ -95,16 +95,22 @@ def ingest_json_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/corpus")
 
 
-def apply_revisions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge revisions into the corpus; write the merged table and set the
-    invalid revisions aside."""
-    base = load_corpus(spark, data_dir, ["url", "text"])
+def apply_revisions_upsert(spark: SparkSession, data_dir: str, buckets: int = 64) -> DataFrame:
+    """Merge revisions into the corpus table in place: the table is stored
+    in doc_id hash buckets and only buckets with revised documents are
+    rewritten. Invalid revisions are set aside for review."""
+    base = load_corpus(spark, data_dir, ["url", "text"]).withColumn(
+        "updated_at", F.lit(None).cast("timestamp"))
     revs = read_table(spark, data_dir, "doc_revisions")
     run = new_run_dir(spark, "apply_revisions_upsert")
+    table = f"{run}/corpus"
+    tables.write_bucketed(base, table, buckets)
     revisions.invalid_revisions(revs).write.parquet(f"{run}/invalid_revisions")
-    merged = revisions.apply_revisions(base, revs)
-    merged.write.parquet(f"{run}/corpus")
-    return spark.read.parquet(f"{run}/corpus")
+    latest = revisions.latest_revisions(revs).persist()
+    replacement = latest.filter(F.col("op") == "upsert").select(
+        "doc_id", "url", "text", F.col("revised_at").alias("updated_at"))
+    tables.replace_rows(spark, table, latest.select("doc_id"), replacement, buckets)
+    return tables.read_bucketed(spark, table).select("doc_id", "url", "text", "updated_at")
 
 
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
