@@ -52,6 +52,12 @@ class Featurized:
 
     model: PipelineModel
     docs: DataFrame
+    cached: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the cached term counts once nothing lazy still needs them."""
+        if self.cached is not None:
+            self.cached.unpersist()
 
     @property
     def idf_model(self) -> IDFModel:
@@ -109,7 +115,7 @@ def fit_hashing_tfidf(corpus: DataFrame, num_features: int = NUM_FEATURES,
     tf = tf.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
     idf_model = idf.fit(tf)
     docs = normalizer.transform(idf_model.transform(tf))
-    return Featurized(PipelineModel(list(counting) + [idf_model, normalizer]), docs)
+    return Featurized(PipelineModel(list(counting) + [idf_model, normalizer]), docs, tf)
 
 
 def transform_with(model: PipelineModel, docs: DataFrame) -> DataFrame:

@@ -41,6 +41,7 @@ def featurize_and_store(spark: SparkSession, data_dir: str, job: str,
     feat.save_model(fitted.model, paths["model"])
     fitted.idf_weights(spark).coalesce(1).write.parquet(paths["idf_weights"])
     fitted.unit_postings().sortWithinPartitions("doc_id", "feature").write.parquet(paths["postings"])
+    fitted.release()
     return paths
 
 
@@ -144,6 +145,7 @@ def similar_documents(spark: SparkSession, data_dir: str, query_id=None, k: int
         return spark.createDataFrame([], schema), query_id, spark.createDataFrame([], "doc_id bigint, text string")
     scores = search.cosine_scores(fitted.unit_postings(), docs, query_id)
     best = search.top_k(scores, k, exclude_id=query_id).collect()
+    fitted.release()
     texts = texts_of(spark, data_dir, [r["doc_id"] for r in best] + [query_id]).persist()
     ranked = spark.createDataFrame([(r["rank"], r["doc_id"], r[search.SCORE]) for r in best],
                                    f"rank int, doc_id bigint, {search.SCORE} double")
@@ -173,7 +175,9 @@ def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     vocab = vocabulary_size_of(docs).first()[0]
     stats = corpus_stats(docs, vocab, fitted.num_features)
     run = new_run_dir(spark, "corpus_profile")
-    return write_corpus_stats(spark, stats, f"{run}/stats")
+    written = write_corpus_stats(spark, stats, f"{run}/stats")
+    fitted.release()
+    return written
 
 
 def corpus_stats(docs: DataFrame, vocabulary_size: int, num_features: int) -> DataFrame:
@@ -227,6 +231,7 @@ def document_feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = feature_report_rows(fitted.docs)
     run = new_run_dir(spark, "document_feature_report")
     rows.write.parquet(f"{run}/table")
+    fitted.release()
     table = spark.read.parquet(f"{run}/table")
     write_feature_report(table, f"{run}/report")
     return table
