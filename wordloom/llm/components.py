@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..workspace import ensure_checkpoint_dir
+from ..workspace import new_run_dir
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -38,13 +38,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has the columns ``a`` and ``b``. The smallest node of a
     component and nodes without an edge have no row. Each step is written to
-    the checkpoint folder.
+    the job's folder, which cuts its lineage.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
+    spark = edges.sparkSession
     stars = edges.filter("a != b").select("a", "b")
     before = None
     while True:
-        stars = _small_star(_large_star(stars)).checkpoint()
+        path = new_run_dir(spark, "components")
+        _small_star(_large_star(stars)).write.parquet(path)
+        stars = spark.read.parquet(path)
         now = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return stars
