@@ -193,3 +193,24 @@ def test_replace_rows_rewrites_only_touched_buckets(spark, tmp_path):
     keys = spark.createDataFrame([(i,) for i in one_bucket], "doc_id long")
     tables.replace_rows(spark, path, keys, replacement.limit(0), buckets=8)
     assert tables.read_bucketed(spark, path).filter("bucket = 0").count() == 0
+
+
+def test_a_feed_line_holds_one_object_and_nothing_else(spark):
+    # lines made up for this test, some of them deliberately broken
+    lines = {
+        '{"text":"a"}': None, '  {"text":"a"}  ': None, '{"text":"a","other":{"k":1,"k":2},"x":1,"x":2}': None,
+        '{"text":"a"} junk': "malformed", '{"text":"a"}{"text":"b"}': "malformed", '{"text":"a"},{"text":"b"}': "malformed",
+        '{"text":"a"': "malformed", "{'text':'a'}": "malformed", "": "empty", '[{"text":"a"}]': "not_object", '"a"': "not_object",
+        '{"url":"a"}': "text_missing", '{"text":null}': "text_null", '{"text":5}': "text_not_string",
+    }
+    frame = spark.createDataFrame([("f", n, line, "t") for n, line in enumerate(lines)],
+                                  "feed_file string, line_no long, line string, received_at string")
+    found = {r.line: r.reason for r in feed.parse_feed_lines(frame).collect()}
+    assert found == lines
+
+
+def test_stop_words_lose_all_surrounding_whitespace(spark):
+    from wordloom.sources.corpus import custom_stop_words
+
+    words = spark.createDataFrame([("\tThe \n",), ("the",), (None,)], "word string")
+    assert [r.word for r in custom_stop_words(words).collect()] == ["the"]

@@ -137,6 +137,6 @@ def read_json_corpus(spark: SparkSession, path: str, schema=None) -> DataFrame:
 def custom_stop_words(stop_words: DataFrame, list_name: str | None = None) -> DataFrame:
     """Distinct custom stop words: trimmed, lower-cased, nulls dropped."""
     df = stop_words if list_name is None else stop_words.filter(F.col("list_name") == list_name)
-    return (df.select(F.lower(F.trim("word")).alias("word"))
+    return (df.select(F.lower(F.regexp_replace("word", r"^\s+|\s+$", "")).alias("word"))
               .filter(F.col("word").isNotNull())
               .distinct())
