@@ -50,6 +50,16 @@ def unpacked(data: bytes, width: int) -> np.ndarray:
     return whole.reshape(-1).view(">u8").astype(np.uint64)
 
 
+def packed_counts(counts: np.ndarray) -> bytes:
+    """Counts as four planes of bytes, lowest first: most are small, and runs of zeros compress away."""
+    return np.ascontiguousarray(counts.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def unpacked_counts(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").reshape(-1).astype(np.int64)
+
+
 def counted(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct keys and the sum of each one's weights."""
     order = np.argsort(keys)
@@ -75,7 +85,7 @@ def questions(block: int, found: Keys, kinds: dict[str, str], bits: int) -> pa.T
         for part in np.flatnonzero(np.diff(cuts)):
             mine = slice(cuts[part], cuts[part + 1])
             rows.append((kind, int(part), block, packed(keys[mine], WIDTHS[kinds[kind]], bits),
-                         counts[mine].astype(np.uint32).tobytes()))
+                         packed_counts(counts[mine])))
     types = (pa.string(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
     columns = zip(*rows) if rows else [[]] * len(types)
     return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["kind", "part", "block", "keys", "counts"])
@@ -86,10 +96,10 @@ def answered(asked: DataFrame, kinds: dict[str, str]) -> DataFrame:
     def answer(table: pa.Table) -> pa.Table:
         width = WIDTHS[kinds[table.column("kind")[0].as_py()]]
         keys = [unpacked(k.as_py(), width) for k in table.column("keys")]
-        counts = np.concatenate([np.frombuffer(c.as_py(), np.uint32) for c in table.column("counts")])
-        known, totals = counted(np.concatenate(keys), counts.astype(np.int64))
+        counts = np.concatenate([unpacked_counts(c.as_py()) for c in table.column("counts")])
+        known, totals = counted(np.concatenate(keys), counts)
         totals = np.minimum(totals, 0xFFFFFFFF)
-        answers = [totals[np.searchsorted(known, k)].astype(np.uint32).tobytes() for k in keys]
+        answers = [packed_counts(totals[np.searchsorted(known, k)]) for k in keys]
         return pa.table([table.column("block"), table.column("kind"), table.column("part"), pa.array(answers, pa.binary())],
                         ["block", "kind", "part", "totals"])
 
@@ -114,7 +124,7 @@ def totals_of(answers: pa.Table, kind: str) -> np.ndarray:
     """Totals in the order of the block's sorted keys of ``kind``."""
     found = sorted((p.as_py(), t.as_py()) for k, p, t in zip(*(answers.column(c) for c in ("kind", "part", "totals")))
                    if k.as_py() == kind)
-    return np.concatenate([np.frombuffer(t, np.uint32) for _, t in found] or [np.zeros(0, np.uint32)]).astype(np.int64)
+    return np.concatenate([unpacked_counts(t) for _, t in found] or [np.zeros(0, np.int64)])
 
 
 def with_totals(blocks: DataFrame, answers: DataFrame, use: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:

@@ -52,8 +52,8 @@ def _token_counts(table: pa.Table, answers: pa.Table) -> pa.Table:
     tokens, pairs, first = _tokens(table)
     columns = []
     for kind, keys in (("word", tokens), ("pair", pairs)):
-        counts = kc.totals_of(answers, kind)[np.searchsorted(tb.distinct(keys), keys)].astype(np.uint32)
-        columns.append(pa.array([counts[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary()))
+        counts = kc.totals_of(answers, kind)[np.searchsorted(tb.distinct(keys), keys)]
+        columns.append(pa.array([kc.packed_counts(counts[a:b]) for a, b in zip(first, first[1:])], pa.binary()))
     return pa.table([table.column("doc_id"), table.column("held_out"), *columns], ["doc_id", "held_out", "words", "pairs"])
 
 
@@ -79,12 +79,12 @@ def _arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
     The context of a text's first word is the end token, its last.
     """
-    words = [np.frombuffer(x.as_py(), np.uint32) for x in batch.column("words")]
+    words = [kc.unpacked_counts(x.as_py()) for x in batch.column("words")]
     first = np.concatenate(([0], np.cumsum([len(x) for x in words])))
-    words = np.concatenate(words).astype(np.int64)
+    words = np.concatenate(words)
     contexts = np.concatenate(([0], words[:-1]))
     contexts[first[:-1]] = words[first[1:] - 1]
-    pairs = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in batch.column("pairs")]).astype(np.int64)
+    pairs = np.concatenate([kc.unpacked_counts(x.as_py()) for x in batch.column("pairs")])
     return words, contexts, pairs, first
 
 
