@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..workspace import new_run_dir
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -101,6 +103,9 @@ def with_templates(pages: DataFrame, settings: TreeSettings = TreeSettings()) ->
         longer = F.concat("template", F.lit("/"), F.when(F.col("literal"), F.col("segment")).otherwise("*"))
         pages = (pages.join(_literal_segments(pages, settings), ["host", "template", "segment"], "left")
                       .withColumn("template", longer).drop("literal", "segment"))
+        path = new_run_dir(pages.sparkSession, "url_templates")  # else each level would compute the ones before it twice
+        pages.write.parquet(path)
+        pages = pages.sparkSession.read.parquet(path)
     return pages
 
 
