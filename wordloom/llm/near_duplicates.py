@@ -36,6 +36,7 @@ class Likeness:
     percent: int = 80
     bands: int = 20
     rows: int = 4
+    together: int = 1000
     neighbours: int = 3
     compared: int = 2
     slack: float = 0.17
@@ -128,10 +129,14 @@ def _written(table: DataFrame, name: str) -> DataFrame:
 def _meetings(buckets: DataFrame, labels: DataFrame, like: Likeness, turn: int) -> DataFrame:
     """The documents of other components that each document is to be compared with.
 
-    Within a bucket, documents stand in an order that changes each round and
-    meet the ``neighbours`` before them and the first one.
+    Large buckets are dealt anew each round into parts of about ``together``
+    documents, so that no task holds a whole one. Within a part, documents
+    stand in an order that changes too, and meet the ``neighbours`` before
+    them and the first one.
     """
-    order = Window.partitionBy("bucket").orderBy(F.xxhash64("doc_id", F.lit(turn)), "doc_id")
+    place = F.xxhash64("doc_id", F.lit(turn))
+    part = F.pmod(place, F.ceil(F.col("n") / like.together))
+    order = Window.partitionBy("bucket", part).orderBy(place, "doc_id")
     me = F.struct("doc_id", "label", "s0", "s1", "s2", "s3")
     known = (buckets.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
                     .withColumn("met", F.array(F.first(me).over(order),
@@ -162,12 +167,12 @@ def near_duplicate_classes(docs: DataFrame, like: Likeness = Likeness()) -> Data
                             .filter("a != b").distinct(), "copies")
     entries = (usable.join(copies, usable.doc_id == copies.a, "left_anti")
                      .select("doc_id", F.explode("bands").alias("bucket"), "s0", "s1", "s2", "s3"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     buckets = _written(entries.join(shared, "bucket"), "buckets")
     sets = _written(_sets(docs.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), like), "shingle_sets")
 
-    links, tested, turn = copies, None, 0
-    labels = connected_components(links)
+    copied = connected_components(copies)
+    labels, tested, turn = copied.limit(0), None, 0  # labels: of the documents in buckets
     while True:
         turn += 1
         pairs = _meetings(buckets, labels.toDF("doc_id", "label"), like, turn)
@@ -190,5 +195,6 @@ def near_duplicate_classes(docs: DataFrame, like: Likeness = Likeness()) -> Data
         elif turn > 2:
             break
     return (signed.select("doc_id", "n_shingles")
-                  .join(labels.toDF("doc_id", "component_id"), "doc_id", "left")
-                  .withColumn("component_id", F.coalesce("component_id", "doc_id")))
+                  .join(copied.toDF("doc_id", "first"), "doc_id", "left").withColumn("first", F.coalesce("first", "doc_id"))
+                  .join(labels.toDF("first", "component_id"), "first", "left")
+                  .select("doc_id", "n_shingles", F.coalesce("component_id", "first").alias("component_id")))
