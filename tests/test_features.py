@@ -55,12 +55,14 @@ def test_postings_keep_zero_weight_entries(fitted):
 def test_cosine_and_ranking(fitted):
     docs = fitted.docs
     scores = {r["doc_id"]: r["cosine_similarity"]
-              for r in search.cosine_scores(fitted.unit_postings(), docs, 0).collect()}
+              for r in search.cosine_scores(docs, 0).collect()}
     assert scores[1] == pytest.approx(0.316228, abs=1e-6)
     assert scores[2] == pytest.approx(0.4, abs=1e-6)
     assert scores[3] == 0.0 and scores[4] == 0.0
-    top = search.top_k(search.cosine_scores(fitted.unit_postings(), docs, 0), 10, exclude_id=0)
+    top = search.top_k(search.cosine_scores(docs, 0), 10, exclude_id=0)
     assert [r["doc_id"] for r in top.orderBy("rank").collect()] == [2, 1, 3, 4]
+    assert search.cosine_scores(docs, 99).count() == 0
+    assert [search.doc_id_at_position(docs, n) for n in (0, 4, 5, -1)] == [0, 4, None, None]
 
 
 def test_results_do_not_depend_on_partitioning(spark):

@@ -1,6 +1,7 @@
 """Physical-plan properties that matter at scale."""
 
 import io
+import re
 from contextlib import redirect_stdout
 
 from wordloom.operators import search
@@ -18,10 +19,12 @@ def plan(df) -> str:
     return buf.getvalue()
 
 
-def test_dedup_is_hash_based_and_scan_is_pruned(spark, sf001):
+def test_documents_are_partitioned_by_id_alone(spark, sf001):
     text = plan(load_corpus(spark, sf001, ["text"]))
-    assert "HashAggregate" in text and "SortAggregate" not in text
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in text
+    for job in (text_stats.text_previews, text_stats.length_labels, text_stats.filtered_tokens, hashed.hashed_term_counts):
+        keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan(job(spark, sf001)))
+        assert keys and all(re.fullmatch(r"doc_id#\d+L", key) for key in keys), job
 
 
 def test_featurizer_stays_in_the_jvm(spark, sf001):
@@ -30,12 +33,12 @@ def test_featurizer_stays_in_the_jvm(spark, sf001):
     assert not any(p in text for p in PYTHON + FORBIDDEN)
 
 
-def test_search_broadcasts_the_query_and_takes_top_k(spark, sf001):
+def test_search_shuffles_nothing_before_the_top_k(spark, sf001):
     fitted = hashed.hashed_corpus(spark, sf001)
     query = search.smallest_doc_id(fitted.docs)
-    scores = search.cosine_scores(fitted.unit_postings(), fitted.docs, query)
-    text = plan(search.top_k(scores, 10, exclude_id=query))
-    assert "BroadcastHashJoin" in text and "TakeOrderedAndProject" in text
+    text = plan(search.top_k(search.cosine_scores(fitted.docs, query), 10, exclude_id=query))
+    above_the_cache = text.split("== Physical Plan ==")[1].split("InMemoryRelation")[0]
+    assert "TakeOrderedAndProject" in above_the_cache and "hashpartitioning" not in above_the_cache
     assert not any(p in text for p in PYTHON + FORBIDDEN)
 
 
@@ -47,4 +50,5 @@ def test_per_host_top_k_limits_before_the_shuffle(spark, sf001):
 
 def test_term_statistics_aggregate_partially(spark, sf001):
     text = plan(text_stats.term_document_frequency(spark, sf001))
-    assert "partial_sum" in text and "partial_count" in text
+    assert "partial_sum" in text
+    assert len(re.findall(r"hashpartitioning\(term", text)) == 1

@@ -110,19 +110,24 @@ def test_multi_query_fill_and_exclusion(spark):
     assert got[0]["cosine_similarity"] == pytest.approx(0.6)
 
 
-def test_vocabulary_pipeline_agrees_with_relational_vectors(spark):
+def test_vocabulary_pipeline_gives_unit_vectors(spark):
     from wordloom.functions.vectors import to_postings
 
     docs = _docs(spark)
-    vocab = voc.fit_vocabulary(docs, 5)
-    idf = voc.idf_of_vocabulary(vocab, 5)
-    rel = {(r["doc_id"], r["term_index"]): r["weight"]
-           for r in voc.tfidf_vectors(voc.count_vectors(docs, vocab), idf).collect()}
-    model = voc.vocabulary_pipeline(vocab, docs.select("doc_id", "text"))
+    vocab = voc.with_idf(voc.fit_vocabulary(docs, 5), 5)
+    model = voc.vocabulary_pipeline(vocab)
     out = to_postings(model.transform(docs.select("doc_id", "text")), "count_normalized_features", "doc_id")
-    piped = {(r["doc_id"], r["feature"]): r["weight"] for r in out.collect()}
-    assert set(piped) == set(rel)
-    assert all(piped[k] == pytest.approx(rel[k]) for k in rel)
+    # apple, cherry and banana are in two documents each, so their idf is equal
+    one, two, half = 1 / 5 ** 0.5, 2 / 5 ** 0.5, 0.5 ** 0.5
+    want = {(0, 0): two, (0, 2): one, (1, 1): half, (1, 2): half, (2, 0): one, (2, 1): two}
+    assert {(r["doc_id"], r["feature"]): r["weight"] for r in out.collect()} == pytest.approx(want)
+    nothing = voc.vocabulary_pipeline(vocab.limit(0)).transform(docs.select("doc_id", "text"))
+    assert to_postings(nothing, "count_normalized_features", "doc_id").count() == 0
+
+
+def test_term_statistics_count_occurrences_and_documents(spark):
+    found = {r["term"]: (r["term_count"], r["doc_freq"]) for r in stats.term_document_frequency(_docs(spark)).collect()}
+    assert found == {"apple": (3, 2), "banana": (2, 2), "cherry": (3, 2), "fruit": (5, 5), "durian": (1, 1)}
 
 
 def test_read_json_corpus_round_trip(spark, tmp_path):

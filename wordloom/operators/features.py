@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.vectors import to_postings
 from wordloom.operators.tokens import stop_word_stage, tokenizer_stages
+from wordloom.sources.corpus import unique_records
 
 NUM_FEATURES = 20_000
 
@@ -92,7 +93,7 @@ class Featurized:
 
 def fit_hashing_tfidf(corpus: DataFrame, num_features: int = NUM_FEATURES,
                       tokenizer: str = "regex", min_doc_freq: int = 0,
-                      stop_words=None, keep=("doc_id",), derive=None) -> Featurized:
+                      stop_words=None, keep=("doc_id",), derive=None, repeated: bool = False) -> Featurized:
     """Fit the hashed TF-IDF pipeline on ``corpus`` and transform it.
 
     Term counts are computed once: the ``keep`` columns and the hashed
@@ -101,7 +102,8 @@ def fit_hashing_tfidf(corpus: DataFrame, num_features: int = NUM_FEATURES,
     executor only recomputes its own partitions from the short lineage.
     ``derive`` maps names to columns computed from ``text``, ``words`` and
     ``filtered_words`` before caching (previews, counts), so small derived
-    values are kept instead of whole texts.
+    values are kept instead of whole texts. With ``repeated``, records may
+    come more than once; one of each is kept once its terms are counted.
     """
     pipeline = hashing_tfidf_pipeline(num_features, tokenizer, min_doc_freq, stop_words)
     stages = pipeline.getStages()
@@ -112,7 +114,8 @@ def fit_hashing_tfidf(corpus: DataFrame, num_features: int = NUM_FEATURES,
     if derive:
         tf = tf.withColumns(dict(derive))
     cols = list(dict.fromkeys([*keep, *(derive or {}), "tf_features"]))
-    tf = tf.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    tf = unique_records(tf.select(*cols)) if repeated else tf.select(*cols)
+    tf = tf.persist(StorageLevel.MEMORY_AND_DISK)
     idf_model = idf.fit(tf)
     docs = normalizer.transform(idf_model.transform(tf))
     return Featurized(PipelineModel(list(counting) + [idf_model, normalizer]), docs, tf)

@@ -1,10 +1,9 @@
-"""Cosine-similarity search over unit TF-IDF postings.
+"""Cosine-similarity search over unit TF-IDF vectors.
 
-Vectors are stored as postings ``(doc_id, feature, weight)`` of unit
-vectors, so cosine similarity is a sparse dot product: join the query's
-postings to the corpus postings on ``feature`` and sum the products per
-document. Only the features of the query are touched, never a dense
-20,000-wide array.
+Cosine similarity of unit vectors is their dot product. One query is scored
+inside each document's row. Many queries at once are joined to postings
+``(doc_id, feature, weight)`` on ``feature``, and the products are summed per
+query and document.
 
 Ranking is deterministic: score rounded to 6 decimals descending, then
 ``doc_id`` ascending. Documents that share no feature with the query score
@@ -13,6 +12,8 @@ Ranking is deterministic: score rounded to 6 decimals descending, then
 
 from __future__ import annotations
 
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,12 +32,13 @@ def smallest_doc_id(corpus: DataFrame):
 def doc_id_at_position(corpus: DataFrame, position: int):
     """``doc_id`` at a 0-based position in ascending order, or None.
 
-    Only ``position + 1`` ids are ever ranked (a bounded top-n).
+    Only ``position + 1`` ids are ever ranked; one value is returned.
     """
     if position < 0:
         return None
-    rows = corpus.select("doc_id").orderBy("doc_id").limit(position + 1).collect()
-    return rows[position][0] if len(rows) > position else None
+    first = corpus.select("doc_id").orderBy("doc_id").limit(position + 1)
+    n, last = first.agg(F.count("*"), F.max("doc_id")).first()
+    return last if n > position else None
 
 
 def contains_doc(corpus: DataFrame, doc_id) -> bool:
@@ -45,19 +47,19 @@ def contains_doc(corpus: DataFrame, doc_id) -> bool:
     return corpus.filter(F.col("doc_id") == F.lit(doc_id)).limit(1).count() > 0
 
 
-def cosine_scores(postings: DataFrame, doc_ids: DataFrame, query_id) -> DataFrame:
-    """``(doc_id, cosine_similarity)`` for every document, the query included.
+def cosine_scores(docs: DataFrame, query_id, vec: str = "features") -> DataFrame:
+    """``(doc_id, cosine_similarity)`` of every document, the query included.
 
-    The query side holds one document's postings, at most ``num_features``
-    rows, so it is broadcast; the corpus postings are scanned once and
-    aggregated per document without a shuffle of the corpus.
+    ``vec`` holds unit vectors. The query's vector has a fixed number of
+    dimensions; each row is multiplied with it where it lies, so nothing is
+    shuffled. An unknown query gives no rows.
     """
-    query = (postings.filter(F.col("doc_id") == F.lit(query_id))
-                     .select("feature", F.col("weight").alias("_qw")))
-    partial = (postings.join(F.broadcast(query), "feature")
-                       .groupBy("doc_id").agg(F.sum(F.col("weight") * F.col("_qw")).alias(SCORE)))
-    return (doc_ids.select("doc_id").join(partial, "doc_id", "left")
-                   .select("doc_id", F.coalesce(F.col(SCORE), F.lit(0.0)).alias(SCORE)))
+    query = docs.filter(F.col("doc_id") == F.lit(query_id)).select(vec).first()
+    if query is None:
+        return docs.limit(0).select("doc_id", F.lit(0.0).alias(SCORE))
+    product = ElementwiseProduct(scalingVec=Vectors.dense(query[0].toArray()), inputCol=vec, outputCol="_products")
+    dot = F.aggregate(F.unwrap_udt("_products")["values"], F.lit(0.0), lambda total, x: total + x)
+    return product.transform(docs.select("doc_id", vec)).select("doc_id", dot.alias(SCORE))
 
 
 def top_k(scores: DataFrame, k: int, exclude_id=None, key: str = "doc_id",

@@ -3,11 +3,6 @@
 All statistics are aggregations with a partial (map-side) step, so the
 shuffle carries at most one row per key per map task: a term that occurs a
 billion times costs as much as a term that occurs once per task.
-
-Per-document term counts are aggregated on ``(doc_id, term)``; all tokens
-of a document sit in one map task, so the map-side step already collapses
-a document's repeated terms and the shuffle carries one row per distinct
-term per document.
 """
 
 from __future__ import annotations
@@ -15,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.functions.text import is_blank, n_chars
+from wordloom.functions.text import is_blank
 
 
 def term_occurrences(docs: DataFrame, words: str = "filtered_words") -> DataFrame:
@@ -24,18 +19,19 @@ def term_occurrences(docs: DataFrame, words: str = "filtered_words") -> DataFram
         "doc_id", F.col("position").cast("int"), "word")
 
 
-def doc_term_counts(docs: DataFrame, words: str = "filtered_words") -> DataFrame:
-    """``(doc_id, term, count)``: occurrences of each term per document."""
-    return (docs.select("doc_id", F.explode(words).alias("term"))
-                .groupBy("doc_id", "term").agg(F.count("*").alias("count")))
+def term_document_frequency(docs: DataFrame, words: str = "filtered_words") -> DataFrame:
+    """``(term, term_count, doc_freq)`` for every distinct term.
 
+    Each document lists its terms once per occurrence and once more for
+    itself, so one aggregation by term gives both figures.
+    """
+    def entries(terms, occurrences: int, documents: int):
+        return F.transform(terms, lambda term: F.struct(
+            term.alias("term"), F.lit(occurrences).alias("n"), F.lit(documents).alias("d")))
 
-def term_document_frequency(docs: DataFrame, words: str = "filtered_words") -> DataFrame:
-    """``(term, term_count, doc_freq)`` for every distinct term."""
-    return (doc_term_counts(docs, words)
-            .groupBy("term")
-            .agg(F.sum("count").cast("bigint").alias("term_count"),
-                 F.count("*").cast("bigint").alias("doc_freq")))
+    listed = F.concat(entries(F.col(words), 1, 0), entries(F.array_distinct(words), 0, 1))
+    return (docs.select(F.inline(listed)).groupBy("term")
+                .agg(F.sum("n").alias("term_count"), F.sum("d").alias("doc_freq")))
 
 
 def vocabulary_size_of(docs: DataFrame, words: str = "filtered_words",
@@ -79,16 +75,16 @@ def top_terms(term_stats: DataFrame, k: int = 100) -> DataFrame:
     return ranked.select("rank", "term", "term_count", "doc_freq")
 
 
-def length_histogram(docs: DataFrame, words: str = "filtered_words") -> DataFrame:
+def length_histogram(lengths: DataFrame, n_tokens: str = "n_tokens") -> DataFrame:
     """Documents per power-of-two bin of their token count.
 
     Bin 0 holds empty documents; bin b >= 1 holds counts in [2^(b-1), 2^b - 1].
     """
-    n = F.size(words)
+    n = F.col(n_tokens)
     bin_ = F.when(n == 0, F.lit(0)).otherwise(F.floor(F.log2(n)).cast("int") + 1)
-    hist = (docs.select(n.alias("n"), bin_.alias("bin"))
-                .groupBy("bin").agg(F.count("*").alias("documents"),
-                                    F.sum("n").cast("bigint").alias("total_tokens")))
+    hist = (lengths.select(n.alias("n"), bin_.alias("bin"))
+                   .groupBy("bin").agg(F.count("*").alias("documents"),
+                                       F.sum("n").cast("bigint").alias("total_tokens")))
     lo = F.when(F.col("bin") == 0, F.lit(0)).otherwise(F.expr("shiftleft(1L, bin - 1)"))
     hi = F.when(F.col("bin") == 0, F.lit(0)).otherwise(F.expr("shiftleft(1L, bin) - 1"))
     return hist.select(F.col("bin").cast("int"), lo.cast("bigint").alias("min_tokens"),
@@ -107,21 +103,17 @@ def featureless(docs: DataFrame) -> DataFrame:
                         reason.alias("reason")))
 
 
-def length_quantiles(docs: DataFrame, words: str = "filtered_words",
-                     quantiles=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:
-    """Approximate quantiles of characters and filtered tokens per document.
+def length_quantiles(lengths: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:
+    """Approximate quantiles of ``n_chars`` and ``n_tokens`` per document.
 
     ``percentile_approx`` keeps a bounded sketch per task (rank error about
     ``1 / accuracy``), so no document list is ever gathered in one place.
     """
     qs = list(quantiles)
-    agg = docs.agg(
-        F.percentile_approx(n_chars("text"), qs, accuracy).alias("c"),
-        F.percentile_approx(F.size(words), qs, accuracy).alias("t"))
+    agg = lengths.agg(F.percentile_approx("n_chars", qs, accuracy).alias("c"),
+                      F.percentile_approx("n_tokens", qs, accuracy).alias("t"))
     return (agg.select(F.posexplode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"),
                                                  F.col("c").alias("c"), F.col("t").alias("t"))))
                .select(F.col("col.q").cast("double").alias("q"),
                        F.col("col.c").cast("bigint").alias("chars_q"),
                        F.col("col.t").cast("bigint").alias("tokens_q")))
-
-

@@ -16,15 +16,15 @@ from wordloom.functions.vectors import vector_nonzeros, vector_norm, vector_size
 from wordloom.operators import features as feat
 from wordloom.operators import search
 from wordloom.workspace import new_run_dir
-from wordloom.sources.corpus import load_corpus, texts_of
+from wordloom.sources.corpus import read_web_docs, texts_of, unique_records
 
 
 def hashed_corpus(spark: SparkSession, data_dir: str, num_features: int = feat.NUM_FEATURES,
                   tokenizer: str = "regex", keep=("doc_id",), derive=None) -> feat.Featurized:
     """Fit and apply the hashed TF-IDF featurizer on the corpus."""
     cols = ["text"] + [c for c in keep if c not in ("doc_id", "text", "words", "filtered_words")]
-    corpus = load_corpus(spark, data_dir, cols)
-    return feat.fit_hashing_tfidf(corpus, num_features, tokenizer, keep=keep, derive=derive)
+    records = read_web_docs(spark, data_dir).select("doc_id", *cols)
+    return feat.fit_hashing_tfidf(records, num_features, tokenizer, keep=keep, derive=derive, repeated=True)
 
 
 def featurize_and_store(spark: SparkSession, data_dir: str, job: str,
@@ -66,14 +66,14 @@ def featurize_corpus_whitespace(spark: SparkSession, data_dir: str) -> DataFrame
 def hashed_term_counts(spark: SparkSession, data_dir: str,
                        num_features: int = feat.NUM_FEATURES) -> DataFrame:
     """Raw term frequencies: ``(doc_id, feature, count)``; no IDF needed."""
-    corpus = load_corpus(spark, data_dir, ["text"])
-    return feat.hashed_counts(feat.count_only(corpus, num_features))
+    counted = feat.count_only(read_web_docs(spark, data_dir).select("doc_id", "text"), num_features)
+    return feat.hashed_counts(unique_records(counted.select("doc_id", "tf_features")))
 
 
 def idf_weights_hashed(spark: SparkSession, data_dir: str, min_doc_freq: int = 0) -> DataFrame:
     """``(feature, doc_freq, idf)`` per bucket seen in the corpus."""
-    corpus = load_corpus(spark, data_dir, ["text"])
-    fitted = feat.fit_hashing_tfidf(corpus, min_doc_freq=min_doc_freq)
+    records = read_web_docs(spark, data_dir).select("doc_id", "text")
+    fitted = feat.fit_hashing_tfidf(records, min_doc_freq=min_doc_freq, repeated=True)
     return fitted.idf_weights(spark)
 
 
@@ -123,9 +123,7 @@ def document_cosine_scores(spark: SparkSession, data_dir: str, query_id=None) ->
     docs = fitted.docs
     if query_id is None:
         query_id = search.smallest_doc_id(docs)
-    if not search.contains_doc(docs, query_id):
-        return docs.limit(0).select("doc_id", F.lit(0.0).alias(search.SCORE))
-    return search.cosine_scores(fitted.unit_postings(), docs, query_id)
+    return search.cosine_scores(docs, query_id)
 
 
 def similar_documents(spark: SparkSession, data_dir: str, query_id=None, k: int = 10,
@@ -143,7 +141,7 @@ def similar_documents(spark: SparkSession, data_dir: str, query_id=None, k: int
     schema = f"rank int, doc_id bigint, text string, {search.SCORE} double"
     if not search.contains_doc(docs, query_id) or k <= 0:
         return spark.createDataFrame([], schema), query_id, spark.createDataFrame([], "doc_id bigint, text string")
-    scores = search.cosine_scores(fitted.unit_postings(), docs, query_id)
+    scores = search.cosine_scores(docs, query_id)
     best = search.top_k(scores, k, exclude_id=query_id).collect()
     fitted.release()
     texts = texts_of(spark, data_dir, [r["doc_id"] for r in best] + [query_id]).persist()

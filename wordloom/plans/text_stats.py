@@ -19,15 +19,26 @@ from wordloom.operators.search import top_k_per_group
 from wordloom.operators.tokens import (
     default_stop_words, remove_custom_stop_words, remove_stop_words, tokenize,
 )
-from wordloom.sources.corpus import custom_stop_words, load_corpus, read_table
+from wordloom.sources.corpus import custom_stop_words, load_corpus, read_table, read_web_docs, unique_records
+
+
+def token_records(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
+    """Crawl records, repeated deliveries included, with ``words`` and
+    ``filtered_words`` (null text is empty)."""
+    records = read_web_docs(spark, data_dir).select("doc_id", "text", *extra)
+    return (records.withColumn("words", regex_words("text"))
+                   .withColumn("filtered_words", without_words(F.col("words"), default_stop_words())))
 
 
 def token_docs(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
-    """The corpus with ``words`` and ``filtered_words`` (null text is empty)."""
-    corpus = load_corpus(spark, data_dir, ["text", *extra])
-    words = regex_words("text")
-    return (corpus.withColumn("words", words)
-                  .withColumn("filtered_words", without_words(F.col("words"), default_stop_words())))
+    """``doc_id``, ``words`` and ``filtered_words`` of each document."""
+    return unique_records(token_records(spark, data_dir, extra).drop("text"))
+
+
+def document_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(doc_id, n_chars, n_tokens)``; tokens without stop words."""
+    return unique_records(token_records(spark, data_dir).select(
+        "doc_id", n_chars("text").alias("n_chars"), F.size("filtered_words").alias("n_tokens")))
 
 
 def regex_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +48,8 @@ def regex_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def whitespace_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(doc_id, words)``: the text lower-cased and split at each whitespace."""
-    corpus = load_corpus(spark, data_dir, ["text"])
-    return tokenize(corpus, "whitespace").select("doc_id", "words")
+    records = read_web_docs(spark, data_dir).select("doc_id", "text")
+    return unique_records(tokenize(records, "whitespace").select("doc_id", "words"))
 
 
 def filtered_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +61,7 @@ def custom_stop_word_filter(spark: SparkSession, data_dir: str,
                             list_name: str | None = None) -> DataFrame:
     """``(doc_id, filtered_words)``: tokens without the words of a stop-word table."""
     words = custom_stop_words(read_table(spark, data_dir, "stop_words"), list_name)
-    docs = load_corpus(spark, data_dir, ["text"]).withColumn("words", regex_words("text"))
+    docs = token_docs(spark, data_dir).select("doc_id", "words")
     return remove_custom_stop_words(docs, words).select("doc_id", "filtered_words")
 
 
@@ -87,19 +98,18 @@ def document_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_size(spark: SparkSession, data_dir: str, min_length: int = 2) -> DataFrame:
     """Distinct filtered tokens with at least ``min_length`` characters."""
-    return stats.vocabulary_size_of(token_docs(spark, data_dir), min_length=min_length)
+    return stats.vocabulary_size_of(token_records(spark, data_dir), min_length=min_length)
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog estimate of the vocabulary size."""
-    return stats.approx_vocabulary_size_of(token_docs(spark, data_dir))
+    return stats.approx_vocabulary_size_of(token_records(spark, data_dir))
 
 
 def vocabulary_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """``documents``, ``vocabulary_size`` and their ratio."""
-    docs = token_docs(spark, data_dir)
-    n_docs = docs.count()
-    vocab = stats.vocabulary_size_of(docs)
+    n_docs = document_count(spark, data_dir).first()[0]
+    vocab = vocabulary_size(spark, data_dir)
     return vocab.select(F.lit(n_docs).cast("bigint").alias("documents"), "vocabulary_size",
                         F.try_divide(F.col("vocabulary_size").cast("double"), F.lit(n_docs))
                         .alias("density"))
@@ -107,8 +117,8 @@ def vocabulary_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenizer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary size under the regex and under the whitespace tokenizer."""
-    regex = stats.vocabulary_size_of(token_docs(spark, data_dir))
-    ws_docs = remove_stop_words(tokenize(load_corpus(spark, data_dir, ["text"]), "whitespace"))
+    regex = vocabulary_size(spark, data_dir)
+    ws_docs = remove_stop_words(tokenize(read_web_docs(spark, data_dir).select("doc_id", "text"), "whitespace"))
     ws = stats.vocabulary_size_of(ws_docs)
     return (regex.select(F.lit("regex").alias("tokenizer"), "vocabulary_size")
                  .unionByName(ws.select(F.lit("whitespace").alias("tokenizer"), "vocabulary_size")))
@@ -126,49 +136,46 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 def text_previews(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """First ``n`` code points of each text followed by ``...``."""
-    return load_corpus(spark, data_dir, ["text"]).select("doc_id", text_preview("text", n).alias("preview"))
+    return unique_records(read_web_docs(spark, data_dir).select("doc_id", text_preview("text", n).alias("preview")))
 
 
 def token_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and the first ten tokens, before and after stop words."""
-    docs = token_docs(spark, data_dir)
-    return docs.select("doc_id", F.size("words").cast("int").alias("token_count"),
-                       token_preview("words").alias("token_preview"),
-                       F.size("filtered_words").cast("int").alias("filtered_count"),
-                       token_preview("filtered_words").alias("filtered_preview"))
+    return unique_records(token_records(spark, data_dir).select(
+        "doc_id", F.size("words").cast("int").alias("token_count"), token_preview("words").alias("token_preview"),
+        F.size("filtered_words").cast("int").alias("filtered_count"),
+        token_preview("filtered_words").alias("filtered_preview")))
 
 
 def length_labels(spark: SparkSession, data_dir: str, threshold: int = 500) -> DataFrame:
     """``(doc_id, n_chars, label)``: label 1.0 for texts longer than ``threshold``."""
-    docs = load_corpus(spark, data_dir, ["text"])
-    return docs.select("doc_id", n_chars("text").cast("int").alias("n_chars"),
-                       (n_chars("text") > threshold).cast("double").alias("label"))
+    docs = unique_records(read_web_docs(spark, data_dir).select("doc_id", n_chars("text").cast("int").alias("n_chars")))
+    return docs.withColumn("label", (F.col("n_chars") > threshold).cast("double"))
 
 
 def document_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents per power-of-two bin of filtered-token count."""
-    return stats.length_histogram(token_docs(spark, data_dir))
+    return stats.length_histogram(document_lengths(spark, data_dir))
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 0.5 / 0.9 / 0.99 quantiles of characters and filtered tokens."""
-    return stats.length_quantiles(token_docs(spark, data_dir))
+    return stats.length_quantiles(document_lengths(spark, data_dir))
 
 
 def featureless_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with no filtered token, and why."""
-    return stats.featureless(token_docs(spark, data_dir))
+    return unique_records(stats.featureless(token_records(spark, data_dir)))
 
 
 def host_vocabulary_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host: documents, filtered tokens, vocabulary size and corpus share."""
-    docs = token_docs(spark, data_dir, extra=["host"]).withColumn("host", normalized_host("host"))
-    docs = docs.persist()
-    total = docs.count()
-    per_host = docs.groupBy("host").agg(
-        F.count("*").cast("bigint").alias("documents"),
-        F.sum(F.size("filtered_words")).cast("bigint").alias("filtered_tokens"))
-    vocab = (docs.select(F.col("host").alias("_vh"), F.explode("filtered_words").alias("term"))
+    records = token_records(spark, data_dir, extra=["host"]).withColumn("host", normalized_host("host"))
+    total = document_count(spark, data_dir).first()[0]
+    per_host = (unique_records(records.select("doc_id", "host", F.size("filtered_words").alias("n_tokens")))
+                .groupBy("host").agg(F.count("*").cast("bigint").alias("documents"),
+                                     F.sum("n_tokens").cast("bigint").alias("filtered_tokens")))
+    vocab = (records.select(F.col("host").alias("_vh"), F.explode("filtered_words").alias("term"))
                  .filter(F.length("term") >= 2)
                  .distinct()
                  .groupBy("_vh").agg(F.count("*").cast("bigint").alias("vocabulary_size")))
@@ -196,7 +203,7 @@ def top_terms_per_host(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 
 def term_buckets(spark: SparkSession, data_dir: str, num_features: int = 20_000) -> DataFrame:
     """``(term, feature)``: the hash bucket of every distinct filtered term."""
-    terms = stats.distinct_terms(token_docs(spark, data_dir))
+    terms = stats.distinct_terms(token_records(spark, data_dir))
     return bucket_terms(terms, num_features).select("term", "feature")
 
 
@@ -218,7 +225,7 @@ def hash_size_comparison(spark: SparkSession, data_dir: str, sizes=(20_000, 1_00
     """Per hash size: distinct terms, occupied buckets, colliding terms and
     the largest bucket."""
     out = None
-    terms = stats.distinct_terms(token_docs(spark, data_dir)).persist()
+    terms = stats.distinct_terms(token_records(spark, data_dir)).persist()
     for n in sizes:
         per_bucket = (bucket_terms(terms, n).groupBy("feature")
                       .agg(F.count("*").alias("c")))
@@ -242,9 +249,9 @@ def exact_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from wordloom.functions.text import is_blank
 
-    docs = load_corpus(spark, data_dir, ["text"]).filter(~is_blank("text"))
-    keyed = docs.select("doc_id", F.sha2(F.col("text"), 256).alias("digest"),
-                        n_chars("text").alias("n_chars"))
+    records = read_web_docs(spark, data_dir).filter(~is_blank("text"))
+    keyed = unique_records(records.select("doc_id", F.sha2(F.col("text"), 256).alias("digest"),
+                                          n_chars("text").alias("n_chars")))
     groups = keyed.groupBy("digest", "n_chars").agg(
         F.min("doc_id").alias("keep_id"), F.count("*").cast("bigint").alias("copies"),
         F.array_sort(F.collect_list("doc_id")).alias("doc_ids"))

@@ -81,16 +81,17 @@ def read_web_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unique_records(df: DataFrame) -> DataFrame:
-    """One row per ``doc_id``.
-
-    A re-delivered crawl record is an identical row (every column equal),
-    so dropping duplicate rows leaves one row per ``doc_id``. Spark plans
-    this as a hash aggregation on the row itself, with a map-side step that
-    removes copies before the shuffle (and is skipped when a task finds
-    almost none), and no sort: deduplicating on ``doc_id`` alone would
-    carry the text in an aggregation buffer and force a sort-based plan.
+    """One row per ``doc_id``, partitioned by ``doc_id``.
+
+    A re-delivered crawl record equals the first in every column, so any of
+    its rows will do; copies are dropped before the shuffle where a task
+    sees them. Derive small values first and pass only these: the columns
+    that are used afterwards are all that is shuffled.
     """
-    return df.distinct()
+    values = [F.any_value(c).alias(c) for c in df.columns if c != "doc_id"]
+    if not values:
+        return df.distinct()
+    return df.groupBy("doc_id").agg(*values).select(*df.columns)
 
 
 def load_corpus(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
