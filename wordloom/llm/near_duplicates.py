@@ -37,8 +37,8 @@ class Likeness:
     bands: int = 20
     rows: int = 4
     together: int = 1000
-    neighbours: int = 3
-    compared: int = 2
+    neighbours: int = 6
+    compared: int = 6
     slack: float = 0.17
 
 
