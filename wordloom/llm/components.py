@@ -33,6 +33,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
                   .filter("a != b").distinct())
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node ``a`` has one edge to a smaller ``b``, and no ``b`` is an ``a``."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(True).alias("outer")).union(edges.select("b", F.lit(False)))
+    outer = F.count_if("outer")
+    return not ends.groupBy("node").agg(outer.alias("outer"), F.count("*").alias("n")).filter("outer > 1 or outer = 1 and n > 1").limit(1).count()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(a, b)`` with the smallest node ``b`` that each linked node ``a`` reaches.
 
@@ -41,13 +48,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the job's folder, which cuts its lineage.
     """
     spark = edges.sparkSession
-    stars = edges.filter("a != b").select("a", "b")
-    before = None
-    while True:
+    stars = edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    while not _all_stars(stars):
         path = new_run_dir(spark, "components")
         _small_star(_large_star(stars)).write.parquet(path)
         stars = spark.read.parquet(path)
-        now = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return stars
-        before = now
+    return stars

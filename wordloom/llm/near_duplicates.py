@@ -3,14 +3,16 @@
 Documents are compared as sets of word shingles. The minima of many
 universal hash functions form bands; documents that agree in a band share a
 bucket. Large groups of copies make large buckets, so that pairs are never
-listed whole: in each round every document meets a few others of each of its
-buckets, those that the signatures find most alike are compared on their
-full sets, and linked documents are one component from then on. Rounds use
-new orders and go on while they link anything.
+listed whole: in each round the signatures tell every document the few others
+of its buckets that are most like it, these are compared on their full sets,
+and linked documents are one component from then on. Rounds pass over what
+is linked or was compared before, and go on while they link anything.
 """
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,8 +39,7 @@ class Likeness:
     bands: int = 20
     rows: int = 4
     together: int = 1000
-    neighbours: int = 6
-    compared: int = 6
+    compared: int = 8
     slack: float = 0.17
 
 
@@ -126,28 +127,90 @@ def _written(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
-def _meetings(buckets: DataFrame, labels: DataFrame, like: Likeness, turn: int) -> DataFrame:
-    """The documents of other components that each document is to be compared with.
+def _whole_groups(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Tables of about ``rows`` rows from batches sorted by ``bucket, part``, no group cut in two."""
+    rest = None
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None:
+            rest = pa.concat_tables([t for t in (rest, pa.Table.from_batches([batch])) if t is not None]).combine_chunks()
+        if rest is None or batch is not None and len(rest) < rows:
+            continue
+        bucket, part = rest["bucket"].to_numpy(), rest["part"].to_numpy()
+        cuts = np.flatnonzero((bucket[1:] != bucket[:-1]) | (part[1:] != part[:-1])) + 1
+        start = 0
+        for cut in [*cuts, len(rest)] if batch is None else cuts:
+            if cut - start >= rows or cut == len(rest):
+                yield rest.slice(start, cut - start)
+                start = cut
+        rest = rest.slice(start)
 
-    Large buckets are dealt anew each round into parts of about ``together``
-    documents, so that no task holds a whole one. Within a part, documents
-    stand in an order that changes too, and meet the ``neighbours`` before
-    them and the first one.
-    """
-    place = F.xxhash64("doc_id", F.lit(turn))
-    part = F.pmod(place, F.ceil(F.col("n") / like.together))
-    order = Window.partitionBy("bucket", part).orderBy(place, "doc_id")
-    me = F.struct("doc_id", "label", "s0", "s1", "s2", "s3")
-    known = (buckets.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-                    .withColumn("met", F.array(F.first(me).over(order),
-                                               *(F.lag(me, k).over(order) for k in range(1, like.neighbours + 1)))))
-    differing = " + ".join(f"bit_count(s{k} ^ x.s{k})" for k in range(4))
+
+def _nearest(group: pa.Table, like: Likeness, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row pairs ``(i, j)`` and their sketch distance: the rows ``j`` of other components most like ``i`` in its part."""
+    bucket, part, me, label = (group[c].to_numpy() for c in ("bucket", "part", "me", "label"))
+    sketches = [group[f"s{k}"].to_numpy() for k in range(4)]
+    new = np.concatenate(([True], (bucket[1:] != bucket[:-1]) | (part[1:] != part[:-1])))
+    ends = np.append(np.flatnonzero(new)[1:], len(group))[np.cumsum(new) - 1]
     # of differing minima half the sketch bits differ
     most = 3 * like.bands * like.rows / 2 * (1 - like.percent / 100 + like.slack)
-    pairs = (known.select("doc_id", F.expr(f"""transform(filter(met, x -> x is not null and x.label != label
-                              and {differing} <= {most}), x -> struct(x.doc_id as other, {differing} as apart))""").alias("met"))
-                  .filter(F.size("met") > 0).select("doc_id", F.explode("met").alias("m")).select("doc_id", "m.*"))
-    return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"), "apart").distinct()
+    found, i, step = [], np.arange(len(group)), 1
+    while len(i := i[i + step < ends[i]]):
+        j = i + step
+        apart = sum(np.bitwise_count(s[i] ^ s[j]) for s in sketches)
+        close = (apart <= most) & (label[i] != label[j])
+        found.append((i[close], j[close], apart[close]))
+        step += 1
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint8)
+    i, j, apart = (np.concatenate(column) for column in zip(*found))
+    i, j, apart = np.concatenate((i, j)), np.concatenate((j, i)), np.concatenate((apart, apart))
+
+    def code(x, y):
+        return tb.mix(x.view(np.uint64) * np.uint64(tb.BASE) + y.view(np.uint64))
+
+    tested = group["tested"].combine_chunks()
+    codes = code(np.repeat(me, tested.value_lengths().to_numpy(zero_copy_only=False)), tested.flatten().to_numpy())
+    pair = code(me[i], me[j])
+    fresh = ~np.isin(pair, codes)
+    i, j, apart, pair = i[fresh], j[fresh], apart[fresh], pair[fresh]
+    order = np.lexsort((tb.mix(pair + np.uint64(turn)), apart, i))
+    i, j, apart = i[order], j[order], apart[order]
+    first = np.arange(len(i)) - np.searchsorted(i, i) < like.compared
+    return i[first], j[first], apart[first]
+
+
+def _proposals(places: DataFrame, labels: DataFrame, rejected: DataFrame, like: Likeness, turn: int) -> DataFrame:
+    """``a, b, proposed``: pairs to compare, and which of the two documents ask for it.
+
+    Large buckets are dealt anew each round into parts of about ``together``
+    documents, so that no task holds a whole one. Within a part, the sketches
+    of all documents are compared; each document asks for the ``compared``
+    that are most like it, of other components and not yet asked for.
+    """
+    part = F.pmod(F.xxhash64("doc_id", "bucket", F.lit(turn)), F.ceil(F.col("n") / like.together))
+    state = (labels.select(F.col("a").alias("doc_id"), F.xxhash64("b").alias("label"), F.lit(None).cast("long").alias("other"))
+                   .union(rejected.select("doc_id", F.lit(None), F.xxhash64("other")))
+                   .groupBy("doc_id").agg(F.max("label").alias("label"), F.collect_list("other").alias("tested")))
+    known = (places.join(state, "doc_id", "left")
+                   .select("doc_id", F.xxhash64("doc_id").alias("me"), F.coalesce("label", F.xxhash64("doc_id")).alias("label"),
+                           F.coalesce("tested", F.array().cast("array<long>")).alias("tested"), "s0", "s1", "s2", "s3",
+                           F.inline("buckets"))
+                   .withColumn("part", part).repartition("bucket", "part").sortWithinPartitions("bucket", "part"))
+
+    def meet(batches):
+        for group in _whole_groups(batches, 2 * like.together):
+            i, j, apart = _nearest(group, like, turn)
+            ids = group["doc_id"].combine_chunks()
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(i)), ids.take(pa.array(j)), pa.array(apart.astype(np.int32))],
+                                             ["doc_id", "other", "apart"])
+
+    kind = dict(places.dtypes)["doc_id"]
+    met = known.mapInArrow(meet, f"doc_id {kind}, other {kind}, apart int")
+    # a document has the same neighbours in many buckets; at most bands * compared differ
+    most_alike = F.slice(F.sort_array(F.collect_set(F.struct("apart", F.xxhash64("doc_id", "other").alias("tie"), "other"))), 1, like.compared)
+    return (met.groupBy("doc_id").agg(most_alike.alias("met")).select("doc_id", F.explode("met.other").alias("other"))
+               .groupBy(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
+               .agg(F.collect_set("doc_id").alias("proposed")))
 
 
 def near_duplicate_classes(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
@@ -168,32 +231,26 @@ def near_duplicate_classes(docs: DataFrame, like: Likeness = Likeness()) -> Data
     entries = (usable.join(copies, usable.doc_id == copies.a, "left_anti")
                      .select("doc_id", F.explode("bands").alias("bucket"), "s0", "s1", "s2", "s3"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-    buckets = _written(entries.join(shared, "bucket"), "buckets")
-    sets = _written(_sets(docs.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), like), "shingle_sets")
+    places = _written(entries.join(shared, "bucket").groupBy("doc_id", "s0", "s1", "s2", "s3")
+                             .agg(F.collect_set(F.struct("bucket", "n")).alias("buckets")), "places")
+    sets = _written(_sets(docs.join(places.select("doc_id"), "doc_id", "left_semi"), like), "shingle_sets")
 
     copied = connected_components(copies)
-    labels, tested, turn = copied.limit(0), None, 0  # labels: of the documents in buckets
+    labels, turn = copied.limit(0), 0  # labels: of the documents in buckets
+    rejected = copied.limit(0).toDF("doc_id", "other")
     while True:
         turn += 1
-        pairs = _meetings(buckets, labels.toDF("doc_id", "label"), like, turn)
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        # each document proposes those most like it; the others have their turn later
-        rank = F.row_number().over(Window.partitionBy("b").orderBy("apart", "a"))
-        chosen = pairs.withColumn("rank", rank).filter(F.col("rank") <= like.compared).select("a", "b")
-        shared = F.size(F.array_intersect("x", "y"))
+        both = F.size(F.array_intersect("x", "y"))
         compared = _written(
-            chosen.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-                  .select("a", "b", (100 * shared >= like.percent * (F.size("x") + F.size("y") - shared)).alias("alike")),
+            _proposals(places, labels, rejected, like, turn).join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+            .select("a", "b", "proposed", (100 * both >= like.percent * (F.size("x") + F.size("y") - both)).alias("alike")),
             "compared")
-        found = compared.agg(F.count("*"), F.count_if("alike")).first()
-        if not found[0]:
-            break
-        tested = compared.select("a", "b") if tested is None else tested.union(compared.select("a", "b"))
-        if found[1]:
-            labels = connected_components(labels.union(compared.filter("alike").select("a", "b")))
-        elif turn > 2:
+        if not compared.filter("alike").limit(1).count():
             break
+        labels = connected_components(labels.union(compared.filter("alike").select("a", "b")))
+        rejected = rejected.union(
+            compared.filter("not alike").select("a", "b", F.explode("proposed").alias("doc_id"))
+                    .select("doc_id", F.when(F.col("doc_id") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("other")))
     return (signed.select("doc_id", "n_shingles")
                   .join(copied.toDF("doc_id", "first"), "doc_id", "left").withColumn("first", F.coalesce("first", "doc_id"))
                   .join(labels.toDF("first", "component_id"), "first", "left")
