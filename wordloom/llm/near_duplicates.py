@@ -25,6 +25,10 @@ from . import textblocks as tb
 from .components import connected_components
 
 
+#: Bits of the table that picks documents by id: 4 MB.
+SLOTS = 1 << 25
+
+
 @dataclass(frozen=True)
 class Likeness:
     """What counts as a near duplicate, and how it is looked for.
@@ -110,15 +114,37 @@ def _signatures(docs: DataFrame, like: Likeness) -> DataFrame:
               "s0 long, s1 long, s2 long, s3 long")
 
 
-def _sets(docs: DataFrame, like: Likeness) -> DataFrame:
+def _slot():
+    return F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+
+
+def _marked(ids: DataFrame) -> np.ndarray:
+    """A table of ``SLOTS`` bits with those of the ``doc_id`` of ``ids`` set."""
+    bits = np.zeros(SLOTS // 8, np.uint8)
+    slot = _slot() + 1
+    for row in (ids.groupBy(F.bitmap_bucket_number(slot).alias("k")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+                   .toLocalIterator()):
+        bits[(row.k - 1) * len(row.bits):row.k * len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+    return bits
+
+
+def _sets(docs: DataFrame, ids: DataFrame, like: Likeness) -> DataFrame:
+    """Shingle sets of the documents of ``ids``, and of some others.
+
+    A bit table of fixed size picks them where they are read, so that no text
+    is shuffled. It lets others pass where ids share a bit.
+    """
+    bits = _marked(ids)
+
     def collect(batches):
-        for batch, texts in tb.text_slices(batches):
+        picked = (b.filter(pa.array((bits[(slot := b.column("slot").to_numpy()) >> 3] >> (slot & 7) & 1).astype(bool))) for b in batches)
+        for batch, texts in tb.text_slices(picked):
             found, first = shingles(texts, like.shingle)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(found.view(np.int64)))],
                 ["doc_id", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(collect, f"doc_id {dict(docs.dtypes)['doc_id']}, shingles array<long>")
+    return docs.select("doc_id", "text", _slot().alias("slot")).mapInArrow(collect, f"doc_id {dict(docs.dtypes)['doc_id']}, shingles array<long>")
 
 
 def _written(table: DataFrame, name: str) -> DataFrame:
@@ -145,8 +171,8 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.T
         rest = rest.slice(start)
 
 
-def _nearest(group: pa.Table, like: Likeness, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row pairs ``(i, j)`` and their sketch distance: the rows ``j`` of other components most like ``i`` in its part."""
+def _nearest(group: pa.Table, like: Likeness, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row pairs ``(i, j)``, their sketch distance and a number that settles ties: the rows ``j`` of other components most like ``i`` in its part."""
     bucket, part, me, label = (group[c].to_numpy() for c in ("bucket", "part", "me", "label"))
     sketches = [group[f"s{k}"].to_numpy() for k in range(4)]
     new = np.concatenate(([True], (bucket[1:] != bucket[:-1]) | (part[1:] != part[:-1])))
@@ -161,7 +187,7 @@ def _nearest(group: pa.Table, like: Likeness, turn: int) -> tuple[np.ndarray, np
         found.append((i[close], j[close], apart[close]))
         step += 1
     if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint8)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint8), np.zeros(0, np.uint64)
     i, j, apart = (np.concatenate(column) for column in zip(*found))
     i, j, apart = np.concatenate((i, j)), np.concatenate((j, i)), np.concatenate((apart, apart))
 
@@ -173,10 +199,11 @@ def _nearest(group: pa.Table, like: Likeness, turn: int) -> tuple[np.ndarray, np
     pair = code(me[i], me[j])
     fresh = ~np.isin(pair, codes)
     i, j, apart, pair = i[fresh], j[fresh], apart[fresh], pair[fresh]
-    order = np.lexsort((tb.mix(pair + np.uint64(turn)), apart, i))
-    i, j, apart = i[order], j[order], apart[order]
+    tie = tb.mix(pair + np.uint64(turn))
+    order = np.lexsort((tie, apart, i))
+    i, j, apart, tie = i[order], j[order], apart[order], tie[order]
     first = np.arange(len(i)) - np.searchsorted(i, i) < like.compared
-    return i[first], j[first], apart[first]
+    return i[first], j[first], apart[first], tie[first]
 
 
 def _proposals(places: DataFrame, labels: DataFrame, rejected: DataFrame, like: Likeness, turn: int) -> DataFrame:
@@ -199,15 +226,19 @@ def _proposals(places: DataFrame, labels: DataFrame, rejected: DataFrame, like:
 
     def meet(batches):
         for group in _whole_groups(batches, 2 * like.together):
-            i, j, apart = _nearest(group, like, turn)
+            i, j, apart, tie = _nearest(group, like, turn)
             ids = group["doc_id"].combine_chunks()
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(i)), ids.take(pa.array(j)), pa.array(apart.astype(np.int32))],
-                                             ["doc_id", "other", "apart"])
+            asking, first = np.unique(i, return_index=True)
+            near = pa.StructArray.from_arrays([pa.array(apart.astype(np.int32)), pa.array(tie.view(np.int64)), ids.take(pa.array(j))],
+                                              ["apart", "tie", "other"])
+            yield pa.RecordBatch.from_arrays(
+                [ids.take(pa.array(asking)), pa.ListArray.from_arrays(pa.array(np.append(first, len(i)).astype(np.int32)), near)],
+                ["doc_id", "near"])
 
     kind = dict(places.dtypes)["doc_id"]
-    met = known.mapInArrow(meet, f"doc_id {kind}, other {kind}, apart int")
+    met = known.mapInArrow(meet, f"doc_id {kind}, near array<struct<apart int, tie long, other {kind}>>")
     # a document has the same neighbours in many buckets; at most bands * compared differ
-    most_alike = F.slice(F.sort_array(F.collect_set(F.struct("apart", F.xxhash64("doc_id", "other").alias("tie"), "other"))), 1, like.compared)
+    most_alike = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("near")))), 1, like.compared)
     return (met.groupBy("doc_id").agg(most_alike.alias("met")).select("doc_id", F.explode("met.other").alias("other"))
                .groupBy(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
                .agg(F.collect_set("doc_id").alias("proposed")))
@@ -229,11 +260,11 @@ def near_duplicate_classes(docs: DataFrame, like: Likeness = Likeness()) -> Data
     copies = _written(usable.join(same, ["p0", "p1", "n_shingles"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
                             .filter("a != b").distinct(), "copies")
     entries = (usable.join(copies, usable.doc_id == copies.a, "left_anti")
-                     .select("doc_id", F.explode("bands").alias("bucket"), "s0", "s1", "s2", "s3"))
+                     .select("doc_id", F.explode("bands").alias("bucket")))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-    places = _written(entries.join(shared, "bucket").groupBy("doc_id", "s0", "s1", "s2", "s3")
-                             .agg(F.collect_set(F.struct("bucket", "n")).alias("buckets")), "places")
-    sets = _written(_sets(docs.join(places.select("doc_id"), "doc_id", "left_semi"), like), "shingle_sets")
+    places = _written(entries.join(shared, "bucket").groupBy("doc_id").agg(F.collect_set(F.struct("bucket", "n")).alias("buckets"))
+                             .join(usable.select("doc_id", "s0", "s1", "s2", "s3").distinct(), "doc_id"), "places")
+    sets = _written(_sets(docs, places, like), "shingle_sets")
 
     copied = connected_components(copies)
     labels, turn = copied.limit(0), 0  # labels: of the documents in buckets
