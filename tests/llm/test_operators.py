@@ -121,6 +121,19 @@ def test_near_duplicates_match_brute_force(docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_near_duplicates_among_many_just_unlike(spark):
+    # all texts share most words, so that buckets are large, but only four have a partner
+    texts = [[f"w{k}" if (k + n) % 15 else f"v{n}-{k}" for k in range(120)] for n in range(160)]
+    texts += [[*texts[n][:-1], "other"] for n in range(0, 160, 40)]
+    like = near_duplicates.Likeness(shingle=1, percent=95, bands=4, rows=1, together=25, compared=1, slack=1)
+    frame = spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(texts)], "doc_id long, text string")
+    sets = [set(t) for t in texts]
+    alike = [(a, b) for a, b in itertools.combinations(range(len(texts)), 2) if 100 * len(sets[a] & sets[b]) >= 95 * len(sets[a] | sets[b])]
+    assert alike == [(0, 160), (40, 161), (80, 162), (120, 163)]
+    found = near_duplicates.near_duplicate_classes(frame, like).filter("doc_id != component_id").collect()
+    assert sorted((r.component_id, r.doc_id) for r in found) == alike
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 100)], "a long, b long")
     assert {(r.a, r.b) for r in connected_components(edges).collect()} == {(i, 0) for i in range(1, 61)} | {(101, 100)}

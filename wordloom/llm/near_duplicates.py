@@ -6,12 +6,15 @@ bucket. Large groups of copies make large buckets, so that pairs are never
 listed whole: in each round the signatures tell every document the few others
 of its buckets that are most like it, these are compared on their full sets,
 and linked documents are one component from then on. Rounds pass over what
-is linked or was compared before, and go on while they link anything.
+is linked or was compared before, and go on while they link anything. A last
+pass brings together what is left: every two documents of a bucket that may
+be alike, are not linked and were not compared yet.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -171,8 +174,13 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.T
         rest = rest.slice(start)
 
 
-def _nearest(group: pa.Table, like: Likeness, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row pairs ``(i, j)``, their sketch distance and a number that settles ties: the rows ``j`` of other components most like ``i`` in its part."""
+def _codes(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    return tb.mix(x.view(np.uint64) * np.uint64(tb.BASE) + y.view(np.uint64))
+
+
+def _close(group: pa.Table, like: Likeness) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row pairs ``i < j`` of one part and two components whose sketches allow
+    a match, their sketch distance, and codes of the pairs compared before."""
     bucket, part, me, label = (group[c].to_numpy() for c in ("bucket", "part", "me", "label"))
     sketches = [group[f"s{k}"].to_numpy() for k in range(4)]
     new = np.concatenate(([True], (bucket[1:] != bucket[:-1]) | (part[1:] != part[:-1])))
@@ -186,17 +194,18 @@ def _nearest(group: pa.Table, like: Likeness, turn: int) -> tuple[np.ndarray, np
         close = (apart <= most) & (label[i] != label[j])
         found.append((i[close], j[close], apart[close]))
         step += 1
-    if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint8), np.zeros(0, np.uint64)
-    i, j, apart = (np.concatenate(column) for column in zip(*found))
-    i, j, apart = np.concatenate((i, j)), np.concatenate((j, i)), np.concatenate((apart, apart))
+    tested = group["tested"].combine_chunks()
+    codes = _codes(np.repeat(me, tested.value_lengths().to_numpy(zero_copy_only=False)), tested.flatten().to_numpy())
+    nothing = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint8)
+    return *(np.concatenate(column) for column in zip(nothing, *found)), codes
 
-    def code(x, y):
-        return tb.mix(x.view(np.uint64) * np.uint64(tb.BASE) + y.view(np.uint64))
 
-    tested = group["tested"].combine_chunks()
-    codes = code(np.repeat(me, tested.value_lengths().to_numpy(zero_copy_only=False)), tested.flatten().to_numpy())
-    pair = code(me[i], me[j])
+def _nearest(group: pa.Table, like: Likeness, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row pairs ``(i, j)``, their sketch distance and a number that settles ties: the rows ``j`` of other components most like ``i`` in its part."""
+    me = group["me"].to_numpy()
+    i, j, apart, codes = _close(group, like)
+    i, j, apart = np.concatenate((i, j)), np.concatenate((j, i)), np.concatenate((apart, apart))
+    pair = _codes(me[i], me[j])
     fresh = ~np.isin(pair, codes)
     i, j, apart, pair = i[fresh], j[fresh], apart[fresh], pair[fresh]
     tie = tb.mix(pair + np.uint64(turn))
@@ -206,6 +215,19 @@ def _nearest(group: pa.Table, like: Likeness, turn: int) -> tuple[np.ndarray, np
     return i[first], j[first], apart[first], tie[first]
 
 
+def _known(places: DataFrame, labels: DataFrame, rejected: DataFrame, part) -> DataFrame:
+    """A row for each document and bucket, with its component and what it was compared with, sorted by ``bucket, part``."""
+    state = (labels.select(F.col("a").alias("doc_id"), F.xxhash64("b").alias("label"), F.lit(None).cast("long").alias("other"))
+                   .union(rejected.select("doc_id", F.lit(None), F.xxhash64("other")))
+                   .groupBy("doc_id").agg(F.max("label").alias("label"), F.collect_list("other").alias("tested")))
+    return (places.join(state, "doc_id", "left")
+                  .select("doc_id", F.xxhash64("doc_id").alias("me"), F.coalesce("label", F.xxhash64("doc_id")).alias("label"),
+                          F.coalesce("tested", F.array().cast("array<long>")).alias("tested"), "s0", "s1", "s2", "s3",
+                          F.inline("buckets"))
+                  .withColumn("part", part).filter("part is not null")
+                  .repartition("bucket", "part").sortWithinPartitions("bucket", "part"))
+
+
 def _proposals(places: DataFrame, labels: DataFrame, rejected: DataFrame, like: Likeness, turn: int) -> DataFrame:
     """``a, b, proposed``: pairs to compare, and which of the two documents ask for it.
 
@@ -215,14 +237,7 @@ def _proposals(places: DataFrame, labels: DataFrame, rejected: DataFrame, like:
     that are most like it, of other components and not yet asked for.
     """
     part = F.pmod(F.xxhash64("doc_id", "bucket", F.lit(turn)), F.ceil(F.col("n") / like.together))
-    state = (labels.select(F.col("a").alias("doc_id"), F.xxhash64("b").alias("label"), F.lit(None).cast("long").alias("other"))
-                   .union(rejected.select("doc_id", F.lit(None), F.xxhash64("other")))
-                   .groupBy("doc_id").agg(F.max("label").alias("label"), F.collect_list("other").alias("tested")))
-    known = (places.join(state, "doc_id", "left")
-                   .select("doc_id", F.xxhash64("doc_id").alias("me"), F.coalesce("label", F.xxhash64("doc_id")).alias("label"),
-                           F.coalesce("tested", F.array().cast("array<long>")).alias("tested"), "s0", "s1", "s2", "s3",
-                           F.inline("buckets"))
-                   .withColumn("part", part).repartition("bucket", "part").sortWithinPartitions("bucket", "part"))
+    known = _known(places, labels, rejected, part)
 
     def meet(batches):
         for group in _whole_groups(batches, 2 * like.together):
@@ -244,6 +259,67 @@ def _proposals(places: DataFrame, labels: DataFrame, rejected: DataFrame, like:
                .agg(F.collect_set("doc_id").alias("proposed")))
 
 
+def _links(group: pa.Table, like: Likeness) -> tuple[list[int], list[int]]:
+    """Row pairs whose sets match, enough of them to join all components that do, within each part."""
+    bucket, part, label = (group[c].to_numpy() for c in ("bucket", "part", "label"))
+    sets = group["shingles"].combine_chunks()
+    size = sets.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    first = np.cumsum(size) - size
+    values, number = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    label, mine = np.unique(label, return_inverse=True)[1], np.zeros(len(values), bool)
+    new = np.concatenate(([True], (bucket[1:] != bucket[:-1]) | (part[1:] != part[:-1])))
+    ends = np.append(np.flatnonzero(new)[1:], len(group))[np.cumsum(new) - 1]
+    left, right = [], []
+    for i, end in enumerate(ends):
+        j = np.arange(i + 1, end)
+        # sets match only if their sizes do
+        j = j[(label[j] != label[i]) & (100 * np.minimum(size[j], size[i]) >= like.percent * np.maximum(size[j], size[i]))]
+        if not len(j):
+            continue
+        own = number[first[i]:first[i] + size[i]]
+        mine[own] = True
+        starts = np.cumsum(size[j]) - size[j]
+        both = np.add.reduceat(mine[number[np.repeat(first[j] - starts, size[j]) + np.arange(size[j].sum())]], starts, dtype=np.int64)
+        mine[own] = False
+        j = j[100 * both >= like.percent * (size[i] + size[j] - both)]
+        while len(j := j[label[j] != label[i]]):
+            left.append(i)
+            right.append(j[0])
+            label[label == label[j[0]]] = label[i]
+    return left, right
+
+
+def _links_left(places: DataFrame, sets: DataFrame, labels: DataFrame, rejected: DataFrame, like: Likeness, turn: int) -> DataFrame:
+    """``a, b``: links between documents of a bucket that were not compared yet.
+
+    A large bucket has parts of about ``together`` documents. In turn ``t``
+    part ``x`` meets part ``t - x``, counted around, so that after as many
+    turns as a bucket has parts, each part has met each other and itself.
+    Only documents with somebody left to compare send their sets.
+    """
+    parts = F.ceil(F.col("n") / like.together)
+    mine = F.pmod(F.xxhash64("doc_id", "bucket"), parts)
+    part = F.when(parts > turn, F.least(mine, F.pmod(F.lit(turn) - mine, parts)))
+    kind = dict(places.dtypes)["doc_id"]
+
+    def pending(batches):
+        for group in _whole_groups(batches, 2 * like.together):
+            me = group["me"].to_numpy()
+            i, j, _, codes = _close(group, like)
+            fresh = ~(np.isin(_codes(me[i], me[j]), codes) | np.isin(_codes(me[j], me[i]), codes))
+            rows = np.unique(np.concatenate((i[fresh], j[fresh])))
+            yield from group.select(["doc_id", "bucket", "part", "label"]).take(pa.array(rows)).to_batches()
+
+    def link(batches):
+        for group in _whole_groups(batches, 2 * like.together):
+            ids = group["doc_id"].combine_chunks()
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows, pa.int64())) for rows in _links(group, like)], ["a", "b"])
+
+    left = _written(_known(places, labels, rejected, part).mapInArrow(pending, f"doc_id {kind}, bucket long, part long, label long"), "pending")
+    return _written(left.join(sets, "doc_id").repartition("bucket", "part").sortWithinPartitions("bucket", "part")
+                        .mapInArrow(link, f"a {kind}, b {kind}"), "links")
+
+
 def near_duplicate_classes(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
@@ -282,6 +358,11 @@ def near_duplicate_classes(docs: DataFrame, like: Likeness = Likeness()) -> Data
         rejected = rejected.union(
             compared.filter("not alike").select("a", "b", F.explode("proposed").alias("doc_id"))
                     .select("doc_id", F.when(F.col("doc_id") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("other")))
+    largest = places.agg(F.max(F.array_max("buckets.n"))).first()[0] or 0
+    for turn in range(math.ceil(largest / like.together)):
+        links = _links_left(places, sets, labels, rejected, like, turn)
+        if links.limit(1).count():
+            labels = connected_components(labels.union(links))
     return (signed.select("doc_id", "n_shingles")
                   .join(copied.toDF("doc_id", "first"), "doc_id", "left").withColumn("first", F.coalesce("first", "doc_id"))
                   .join(labels.toDF("first", "component_id"), "first", "left")
