@@ -105,6 +105,13 @@ def test_benchmark_words_match_brute_force(spark, docs):
     assert sorted((str(r.doc_id), r.n_words, sum(h.end - h.start for h in r.hit_words), r["items"]) for r in found) == sorted(want)
 
 
+@pytest.mark.parametrize("text", ["alpha", "alpha gamma", "gamma alpha"])
+def test_absent_benchmark_words_match_nothing(spark, text):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string").coalesce(1)
+    found = decontamination.find_contamination(docs, spark.createDataFrame([("a", "alpha beta")], "item_id string, text string")).first()
+    assert (found.n_words, found.hit_words, found["items"]) == (len(text.split()), [], [])
+
+
 def test_near_duplicates_match_brute_force(docs):
     like = near_duplicates.Likeness(shingle=3, percent=85)
     rows = near_duplicates.near_duplicate_classes(docs, like).collect()

@@ -142,7 +142,8 @@ def _find(texts: tb.Texts, items: Items, width: int) -> list[tuple[np.ndarray, n
 
     item_place = np.searchsorted(vocabulary, items.words)
     slot = np.minimum(np.searchsorted(used, item_place), len(used) - 1)
-    item_codes = np.where(used[slot] == item_place, slot + 2, 0)
+    absent = len(used) + 2                              # neither a word, nor a gap, nor what follows the end
+    item_codes = np.where(used[slot] == item_place, slot + 2, absent)
     reach = np.arange(width)
     wanted = np.concatenate((item_codes, np.zeros(width, np.int64)))[starts[:, None] + reach]
     wanted[reach >= lengths[:, None]] = -1
