@@ -83,6 +83,20 @@ def test_secrets_are_placed_and_redacted(spark):
     assert clean == {1: "é日 [assign]', [access] and [hex]; secret: token: short", 2: None, 3: ""}
 
 
+@pytest.mark.parametrize("newline", ["\n", "\r\n", "\\n", " "])
+@pytest.mark.parametrize("head", ["", "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B2C3D\n\n"])
+@pytest.mark.parametrize("closed", [True, False])
+def test_no_key_body_is_left(newline, head, closed):
+    # the key is made up for this test
+    lines = ["MIIEow+/" * 8, "q7Zk/a1B" * 8, "Xy9+" * 11 + "Zg=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----\n", "\n-----END RSA PRIVATE KEY-----"
+    key = (begin + head + "\n".join(lines) + end * closed).replace("\n", newline)
+    data = f"Use this: {key}\nand keep it safe.".encode()
+    scanner = secret_scan.Scanner()
+    assert secret_scan._redacted(data, scanner.spans(data)) == "Use this: [private_key]\nand keep it safe."
+    assert secret_scan._redacted(key.encode(), scanner.spans(key.encode())) == "[private_key]"
+
+
 def test_benchmark_words_match_brute_force(spark, docs):
     items = [("a", " ".join(BASE.split()[20:45])), ("b", "ONE"), ("c", None), ("d", "nowhere to be found"), ("e", prose(12, 99)),
              ("a", " ".join(BASE.split()[20:45]))]

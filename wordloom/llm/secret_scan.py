@@ -15,15 +15,26 @@ from .automaton import compile_patterns
 @dataclass(frozen=True)
 class Rule:
     """A kind of secret: what it looks like, and the least length of the
-    match (or of its group ``secret``) that counts."""
+    match (or of its group ``secret``) that counts. What ``rest`` matches
+    right after it belongs to the secret; it may use all of ``re``."""
 
     kind: str
     pattern: str
     least: int = 1
     ignore_case: bool = False
     secret: int = 0
+    rest: str = ""
 
 
+#: A key up to its END line or, if that is missing, as far as its headers and base64 lines go.
+#: Line breaks may also be written as \\n, as in JSON.
+KEY_BODY = r"""(?x)
+    (?: -?[A-Za-z0-9+/=,:"'\\\s] )*+ -----END\ (?:[A-Z]+\ )*PRIVATE\ KEY-----
+    | (?: (?:\s|\\[nrt])* (?:Proc-Type|DEK-Info):\ [A-Za-z0-9,-]+ )*
+      (?: (?:\s|\\[nrt])* [A-Za-z0-9+/=]{40,}
+        | [\ \t]* (?:[\r\n]|\\[nr]) (?:\s|\\[nrt])* [A-Za-z0-9+/=]++ (?= [\ \t]* (?:[\r\n\\"'`<]|\Z) ) )*
+"""
+
 RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
          least=8, ignore_case=True, secret=2),
@@ -31,7 +42,7 @@ RULES = (
     Rule("hex", "[0-9a-f]{8,}", least=32),
     Rule("github", "gh[pousr]_[A-Za-z0-9]+", least=40),
     Rule("google", "AIza[A-Za-z0-9_-]+", least=39),
-    Rule("private_key", "-----BEGIN ([A-Z]+ )*PRIVATE KEY-----"),
+    Rule("private_key", "-----BEGIN ([A-Z]+ )*PRIVATE KEY-----", rest=KEY_BODY),
 )
 
 
@@ -49,6 +60,7 @@ class Scanner:
         self.rules = rules
         self.automaton = compile_patterns([(rule.pattern, rule.ignore_case) for rule in rules])
         self.exact = [re.compile(rule.pattern.encode(), re.IGNORECASE if rule.ignore_case else 0) for rule in rules]
+        self.rest = [re.compile(rule.rest.encode()) for rule in rules]
 
     def stretches(self, data: bytes) -> list[tuple[int, int, int]]:
         """``(start, end, rules)`` of the stretches with a match."""
@@ -71,13 +83,17 @@ class Scanner:
             stretches.append((start, len(data), marks))
         return stretches
 
+    def _end(self, number: int, data: bytes, end: int) -> int:
+        rest = self.rest[number].match(data, end)
+        return rest.end() if rest else end
+
     def spans(self, data: bytes) -> list[tuple[int, int, str]]:
         """``(start, end, kind)`` by start, then in the order of the rules; in bytes."""
         spans = []
         for start, end, marks in self.stretches(data):
             for number, rule in enumerate(self.rules):
                 if marks >> number & 1:
-                    spans += [(m.start(), number, m.end()) for m in self.exact[number].finditer(data, start, end)
+                    spans += [(m.start(), number, self._end(number, data, m.end())) for m in self.exact[number].finditer(data, start, end)
                               if m.end(rule.secret) - m.start(rule.secret) >= rule.least]
         return [(start, end, self.rules[number].kind) for start, number, end in sorted(spans)]
 
