@@ -219,3 +219,20 @@ def test_stop_words_lose_all_surrounding_whitespace(spark):
 
     words = spark.createDataFrame([("\tThe \n",), ("the",), (None,)], "word string")
     assert [r.word for r in custom_stop_words(words).collect()] == ["the"]
+
+
+def test_long_feeds_are_searched_to_their_end(spark, tmp_path):
+    import datetime
+    import json
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from wordloom.plans.searches import json_corpus_end_to_end
+
+    n = 30_002
+    texts = ["amber lantern harbour", *(f"word{i}" for i in range(n - 2)), "amber lantern harbour"]
+    pq.write_table(pa.table({"feed_file": ["f"] * n, "line_no": range(n), "line": [json.dumps({"text": t}) for t in texts],
+                             "received_at": [datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc)] * n}),
+                   tmp_path / "crawl_feed.parquet")
+    assert json_corpus_end_to_end(spark, str(tmp_path), k=1).first().position == n - 1
