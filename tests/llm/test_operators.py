@@ -171,6 +171,14 @@ def test_quality_measures_match_brute_force(docs):
         assert r.base_failed == (len(words) < 20 or 100 * len(again) > 30 * len(words))
 
 
+def test_symbol_soup_is_rejected(spark):
+    # the symbols are put in for this test
+    soup = [" ".join(w + "%&*"[k % 3] * 3 if k % 5 == 0 else w for k, w in enumerate(prose(100, 1000 + n).split())) for n in range(5)]
+    rows = [(n, text, "en") for n, text in enumerate([prose(100, n) for n in range(300)] + soup)]
+    found = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).filter("not base_failed")
+    assert {r.doc_id for r in found.filter("not kept").collect()} == set(range(300, 305))
+
+
 def test_kneser_ney_is_a_distribution():
     codes = RNG.integers(0, quality_rules.CLASSES ** quality_rules.ORDER, 500)
     model = quality_rules.kneser_ney(np.unique(codes), RNG.integers(1, 9, len(np.unique(codes))))
