@@ -12,7 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from wordloom.llm import (decontamination, language_model, near_duplicates, quality_rules, repeated_passages, secret_scan,
+from wordloom.llm import (decontamination, language_model, near_duplicates, quality_rules, queries, repeated_passages, secret_scan,
                           site_quality, source_mix, toxicity, url_filter)
 from wordloom.llm.automaton import compile_patterns
 from wordloom.llm.components import connected_components
@@ -224,6 +224,16 @@ def test_toxicity_on_held_out_documents(spark):
     assert sum((r.score >= 0.7) == r.label for r in scored) >= 0.97 * len(scored)
 
 
+def test_toxicity_is_learned_from_the_whole_sample(spark, tmp_path, monkeypatch):
+    frame = spark.createDataFrame([(n, prose(30, n), "en", int(n % 4 == 0)) for n in range(90)], "doc_id long, text string, lang string, toxic int")
+    frame.write.parquet(f"{tmp_path}/documents.parquet")
+    frame.select("doc_id", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    train, seen = toxicity.train_network, []
+    monkeypatch.setattr(toxicity, "train_network", lambda labelled: seen.append(labelled.count()) or train(labelled))
+    scored = queries.score_document_toxicity(spark, str(tmp_path))
+    assert seen[-1] == scored.filter("not held_out").count()
+
+
 def test_mix_comes_near_its_targets(spark, docs):
     rows = [(n, prose(int(RNG.integers(1, 80)), n), "abc"[min(n % 7, 2)]) for n in range(700)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -97,8 +97,10 @@ def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = _table(spark, data_dir, "labels").filter(_fold(3) != 1).select("doc_id", F.col("toxic").alias("label"))
     sample = labelled_sample(docs, labels, toxicity.Settings.sample)
     tuning = F.crc32(F.concat(F.lit("tuning"), F.col("doc_id").cast("string"))) % 5 == 0
-    network = toxicity.train_network(sample.filter(~tuning))
-    thresholds = toxicity.language_thresholds(toxicity.score_toxicity(sample.filter(tuning), network))
+    # thresholds need documents that their network has not seen; scores come from one that has seen all
+    partial = toxicity.train_network(sample.filter(~tuning))
+    thresholds = toxicity.language_thresholds(toxicity.score_toxicity(sample.filter(tuning), partial))
+    network = toxicity.train_network(sample)
     limits = {r.lang: r.threshold for r in thresholds.collect()}
     limit = F.coalesce(*(F.when(F.col("lang").eqNullSafe(lang), value) for lang, value in limits.items()), F.lit(0.7))
     return toxicity.score_toxicity(docs, network).select(

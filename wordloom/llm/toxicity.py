@@ -25,14 +25,19 @@ STEM_BYTES = 7
 
 @dataclass(frozen=True)
 class Settings:
-    """``sample`` is how many labelled documents of each label to train on at most."""
+    """``sample`` is how many labelled documents of each label to train on at most.
+
+    Training ends once ``patience`` rounds in a row have not brought the mean
+    loss ``settled`` below its least value.
+    """
 
     buckets: int = 1 << 16
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 4
     sample: int = 3000
-    rounds: int = 12
+    settled: float = 0.001
+    patience: int = 3
     batch: int = 32
     rate: float = 0.05
     seed: int = 5
@@ -106,7 +111,9 @@ class PhraseNetwork:
             seen[name][at] += gradient ** 2
             values[name][at] -= s.rate * gradient / np.sqrt(seen[name][at])
 
-        for _ in range(s.rounds):
+        least, waited = np.inf, 0
+        while waited < s.patience:
+            loss = 0.0
             for chosen in np.array_split(rng.permutation(len(texts)), max(1, len(texts) // s.batch)):
                 words = np.concatenate([texts[i] for i in chosen])
                 first = np.concatenate(([0], np.cumsum([len(texts[i]) for i in chosen])))
@@ -114,7 +121,9 @@ class PhraseNetwork:
                 answers = [self._answers([vectors @ f[j] for j in range(len(f))], first) for f in self.filters]
                 best = self._strongest(answers, first)
                 value = np.maximum(best + self.bias, 0)
-                error = (weight[chosen] * (self._probability(best) - labels[chosen]) / len(chosen)).astype(np.float32)
+                probability = self._probability(best)
+                loss -= weight[chosen] @ np.log(np.maximum(np.where(labels[chosen] == 1, probability, 1 - probability), 1e-12)) / len(texts)
+                error = (weight[chosen] * (probability - labels[chosen]) / len(chosen)).astype(np.float32)
                 back = error[:, None] * self.output * (value > 0)
                 moved, amounts, changes = [], [], []
                 for k, f in enumerate(self.filters):
@@ -138,6 +147,10 @@ class PhraseNetwork:
                 step("bias", back.sum(0))
                 step("output", error @ value)
                 self.constant -= 0.2 * float(error.sum())
+            if loss < least - s.settled:
+                least, waited = loss, 0
+            else:
+                waited += 1
 
 
 def train_network(labelled: DataFrame, settings: Settings = Settings()) -> PhraseNetwork:
