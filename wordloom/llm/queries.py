@@ -1,7 +1,7 @@
 """Ready-made jobs: each runs one operator over the tables of a folder.
 
 All take ``(spark, data_dir)``, where ``data_dir`` holds ``documents``,
-``benchmark``, ``pages`` and ``labels`` as ``<name>.parquet``.
+``benchmark``, ``pages``, ``labels`` and ``embeddings`` as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .labelled_sample import labelled_sample
-from . import (decontamination, language_model, near_duplicates, quality_rules, repeated_passages, secret_scan,
-               site_quality, source_mix, toxicity, url_filter)
+from . import (decontamination, language_model, near_duplicates, near_vectors, quality_rules, repeated_passages, secret_scan,
+               site_quality, source_mix, toxicity, url_filter, whitening)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -125,3 +125,21 @@ def judge_documents_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     places = (pages.select(document_number("path"), F.struct("host", F.get(F.split("path", "/"), F.lit(1)).alias("section")).alias("place"))
                    .filter("doc_id is not null").groupBy("doc_id").agg(F.min("place").alias("place")).select("doc_id", "place.*"))
     return site_quality.judge_by_site(docs, weights, places)
+
+
+def group_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component of every embedding under links of a cosine of at least 0.9."""
+    classes = near_vectors.near_vector_classes(_table(spark, data_dir, "embeddings"))
+    return classes.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding, a row for each."""
+    vectors = _table(spark, data_dir, "embeddings")
+    fit = whitening.fit_whitening(vectors)
+    if fit is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*(F.lit(float(share)) for share in fit.explained))
+    return (whitening.whiten(vectors, fit).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened",
+                    explained[F.col("place")].alias("explained"), F.lit(fit.identity_error).alias("identity_error")))
