@@ -6,21 +6,20 @@ bucket. Large groups of copies make large buckets, so that pairs are never
 listed whole: in each round the signatures tell every document the few others
 of its buckets that are most like it, these are compared on their full sets,
 and linked documents are one component from then on. Rounds pass over what
-is linked or was compared before, and go on while they link anything. A last
+is linked or was asked for before, and go on while they link anything. A last
 pass brings together what is left: every two documents of a bucket that may
-be alike, are not linked and were not compared yet.
+be alike and are of different components.
 """
 
 from __future__ import annotations
 
 import itertools
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..workspace import new_run_dir
@@ -174,89 +173,105 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.T
         rest = rest.slice(start)
 
 
-def _codes(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    return tb.mix(x.view(np.uint64) * np.uint64(tb.BASE) + y.view(np.uint64))
+def _spans(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """First and last row (exclusive) of every part."""
+    bucket, part = group["bucket"].to_numpy(), group["part"].to_numpy()
+    cuts = np.flatnonzero((bucket[1:] != bucket[:-1]) | (part[1:] != part[:-1])) + 1
+    return np.concatenate(([0], cuts)), np.append(cuts, len(group))
 
 
-def _close(group: pa.Table, like: Likeness) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row pairs ``i < j`` of one part and two components whose sketches allow
-    a match, their sketch distance, and codes of the pairs compared before."""
-    bucket, part, me, label = (group[c].to_numpy() for c in ("bucket", "part", "me", "label"))
-    sketches = [group[f"s{k}"].to_numpy() for k in range(4)]
-    new = np.concatenate(([True], (bucket[1:] != bucket[:-1]) | (part[1:] != part[:-1])))
-    ends = np.append(np.flatnonzero(new)[1:], len(group))[np.cumsum(new) - 1]
-    # of differing minima half the sketch bits differ
-    most = 3 * like.bands * like.rows / 2 * (1 - like.percent / 100 + like.slack)
-    found, i, step = [], np.arange(len(group)), 1
-    while len(i := i[i + step < ends[i]]):
-        j = i + step
-        apart = sum(np.bitwise_count(s[i] ^ s[j]) for s in sketches)
-        close = (apart <= most) & (label[i] != label[j])
-        found.append((i[close], j[close], apart[close]))
-        step += 1
-    tested = group["tested"].combine_chunks()
-    codes = _codes(np.repeat(me, tested.value_lengths().to_numpy(zero_copy_only=False)), tested.flatten().to_numpy())
-    nothing = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint8)
-    return *(np.concatenate(column) for column in zip(nothing, *found)), codes
-
-
-def _nearest(group: pa.Table, like: Likeness, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row pairs ``(i, j)``, their sketch distance and a number that settles ties: the rows ``j`` of other components most like ``i`` in its part."""
-    me = group["me"].to_numpy()
-    i, j, apart, codes = _close(group, like)
-    i, j, apart = np.concatenate((i, j)), np.concatenate((j, i)), np.concatenate((apart, apart))
-    pair = _codes(me[i], me[j])
-    fresh = ~np.isin(pair, codes)
-    i, j, apart, pair = i[fresh], j[fresh], apart[fresh], pair[fresh]
-    tie = tb.mix(pair + np.uint64(turn))
-    order = np.lexsort((tie, apart, i))
-    i, j, apart, tie = i[order], j[order], apart[order], tie[order]
-    first = np.arange(len(i)) - np.searchsorted(i, i) < like.compared
-    return i[first], j[first], apart[first], tie[first]
-
-
-def _known(places: DataFrame, labels: DataFrame, rejected: DataFrame, part) -> DataFrame:
-    """A row for each document and bucket, with its component and what it was compared with, sorted by ``bucket, part``."""
-    state = (labels.select(F.col("a").alias("doc_id"), F.xxhash64("b").alias("label"), F.lit(None).cast("long").alias("other"))
-                   .union(rejected.select("doc_id", F.lit(None), F.xxhash64("other")))
-                   .groupBy("doc_id").agg(F.max("label").alias("label"), F.collect_list("other").alias("tested")))
-    return (places.join(state, "doc_id", "left")
-                  .select("doc_id", F.xxhash64("doc_id").alias("me"), F.coalesce("label", F.xxhash64("doc_id")).alias("label"),
-                          F.coalesce("tested", F.array().cast("array<long>")).alias("tested"), "s0", "s1", "s2", "s3",
-                          F.inline("buckets"))
-                  .withColumn("part", part).filter("part is not null")
-                  .repartition("bucket", "part").sortWithinPartitions("bucket", "part"))
-
-
-def _proposals(places: DataFrame, labels: DataFrame, rejected: DataFrame, like: Likeness, turn: int) -> DataFrame:
-    """``a, b, proposed``: pairs to compare, and which of the two documents ask for it.
+class _Ranks:
+    """How unlike two rows are: by sketch, ties by a hash; ``NEVER`` if they
+    are of one component or their sets can't match."""
+
+    NEVER = 1 << 62
+
+    def __init__(self, group: pa.Table, like: Likeness):
+        self.me, self.label = (group[c].to_numpy() for c in ("me", "label"))
+        self.sketches = [group[f"s{k}"].to_numpy() for k in range(4)]
+        # of differing minima half the sketch bits differ
+        self.most = 3 * like.bands * like.rows / 2 * (1 - like.percent / 100 + like.slack)
+
+    def __call__(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        apart = sum(np.bitwise_count(s[i] ^ s[j]) for s in self.sketches)
+        tie = tb.mix((self.me[i] ^ self.me[j]).view(np.uint64)) >> np.uint64(16)
+        return np.where((apart <= self.most) & (self.label[i] != self.label[j]), apart.astype(np.int64) << 48 | tie.view(np.int64), self.NEVER)
+
+
+def _pairs(group: pa.Table, ranks: _Ranks, asking: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows ``i`` that ask, a table of rows ``j`` of their part for each, and their ranks.
+
+    Small parts are taken together, a table column for each distance in rows.
+    """
+    first, end = _spans(group)
+    small = end - first <= 64
+    rows = np.flatnonzero(np.repeat(small, end - first) & asking)
+    first_of, end_of = np.repeat(first, end - first), np.repeat(end, end - first)
+    for start in range(0, len(rows), 1 << 14):
+        i = rows[start:start + (1 << 14)]
+        width = int((end_of[i] - first_of[i]).max())
+        j = first_of[i][:, None] + np.arange(width)
+        inside = j < end_of[i][:, None]
+        j = np.where(inside, j, i[:, None])  # a row is of its own component
+        yield i, j, ranks(i[:, None], j)
+    for low, high in zip(first[~small], end[~small]):
+        mine = low + np.flatnonzero(asking[low:high])
+        for start in range(0, len(mine), 256):
+            i = mine[start:start + 256]
+            j = np.broadcast_to(np.arange(low, high), (len(i), high - low))
+            yield i, j, ranks(i[:, None], j)
+
+
+def _nearest(group: pa.Table, like: Likeness) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row pairs ``(i, j)`` and their ranks: those ``j`` most like ``i`` that it did not ask for yet."""
+    last, found = group["last"].to_numpy(), [(np.zeros(0, np.int64),) * 3]
+    for i, j, rank in _pairs(group, _Ranks(group, like), np.ones(len(group), bool)):
+        rank = np.where(rank > last[i][:, None], rank, _Ranks.NEVER)
+        if rank.shape[1] > like.compared:
+            best = np.argpartition(rank, like.compared - 1, axis=1)[:, :like.compared]
+            j, rank = np.take_along_axis(j, best, 1), np.take_along_axis(rank, best, 1)
+        row, column = np.nonzero(rank != _Ranks.NEVER)
+        found.append((i[row], j[row, column], rank[row, column]))
+    i, j, rank = (np.concatenate(part) for part in zip(*found))
+    order = np.argsort(i, kind="stable")
+    return i[order], j[order], rank[order]
+
+
+def _members(places: DataFrame, labels: DataFrame) -> DataFrame:
+    """A row for each document and bucket, with its component."""
+    return (places.join(labels.toDF("doc_id", "of"), "doc_id", "left")
+                  .select("doc_id", F.xxhash64("doc_id").alias("me"), F.xxhash64(F.coalesce("of", "doc_id")).alias("label"),
+                          "s0", "s1", "s2", "s3", F.inline("buckets")))
+
+
+def _proposals(places: DataFrame, labels: DataFrame, asked: DataFrame, like: Likeness, turn: int) -> DataFrame:
+    """``doc_id, met``: for each document the ``compared`` most like it that it did not ask for yet.
 
     Large buckets are dealt anew each round into parts of about ``together``
     documents, so that no task holds a whole one. Within a part, the sketches
-    of all documents are compared; each document asks for the ``compared``
-    that are most like it, of other components and not yet asked for.
+    of all documents are compared. A document asks for others in the order of
+    their likeness, so that the rank of the last one tells which it had.
     """
-    part = F.pmod(F.xxhash64("doc_id", "bucket", F.lit(turn)), F.ceil(F.col("n") / like.together))
-    known = _known(places, labels, rejected, part)
+    kind = dict(places.dtypes)["doc_id"]
+    known = (_members(places.join(asked, "doc_id", "left").withColumn("buckets", F.transform("buckets", lambda b: b.withField(
+                 "last", F.coalesce("last", F.lit(-1))))).drop("last"), labels)
+             .withColumn("part", F.pmod(F.xxhash64("doc_id", "bucket", F.lit(turn)), F.ceil(F.col("n") / like.together)))
+             .repartition("bucket", "part").sortWithinPartitions("bucket", "part"))
 
     def meet(batches):
         for group in _whole_groups(batches, 2 * like.together):
-            i, j, apart, tie = _nearest(group, like, turn)
+            i, j, rank = _nearest(group, like)
             ids = group["doc_id"].combine_chunks()
             asking, first = np.unique(i, return_index=True)
-            near = pa.StructArray.from_arrays([pa.array(apart.astype(np.int32)), pa.array(tie.view(np.int64)), ids.take(pa.array(j))],
-                                              ["apart", "tie", "other"])
+            near = pa.StructArray.from_arrays([pa.array(rank), ids.take(pa.array(j))], ["rank", "other"])
             yield pa.RecordBatch.from_arrays(
                 [ids.take(pa.array(asking)), pa.ListArray.from_arrays(pa.array(np.append(first, len(i)).astype(np.int32)), near)],
                 ["doc_id", "near"])
 
-    kind = dict(places.dtypes)["doc_id"]
-    met = known.mapInArrow(meet, f"doc_id {kind}, near array<struct<apart int, tie long, other {kind}>>")
     # a document has the same neighbours in many buckets; at most bands * compared differ
     most_alike = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("near")))), 1, like.compared)
-    return (met.groupBy("doc_id").agg(most_alike.alias("met")).select("doc_id", F.explode("met.other").alias("other"))
-               .groupBy(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
-               .agg(F.collect_set("doc_id").alias("proposed")))
+    return (known.mapInArrow(meet, f"doc_id {kind}, near array<struct<rank long, other {kind}>>")
+                 .groupBy("doc_id").agg(most_alike.alias("met")))
 
 
 def _links(group: pa.Table, like: Likeness) -> tuple[list[int], list[int]]:
@@ -289,33 +304,44 @@ def _links(group: pa.Table, like: Likeness) -> tuple[list[int], list[int]]:
     return left, right
 
 
-def _links_left(places: DataFrame, sets: DataFrame, labels: DataFrame, rejected: DataFrame, like: Likeness, turn: int) -> DataFrame:
-    """``a, b``: links between documents of a bucket that were not compared yet.
+def _links_left(places: DataFrame, sets: DataFrame, labels: DataFrame, like: Likeness) -> DataFrame:
+    """``a, b``: links between documents of a bucket that the rounds left in different components.
 
-    A large bucket has parts of about ``together`` documents. In turn ``t``
-    part ``x`` meets part ``t - x``, counted around, so that after as many
-    turns as a bucket has parts, each part has met each other and itself.
-    Only documents with somebody left to compare send their sets.
+    In each bucket, everyone outside its largest component meets all others.
+    A bucket of one component needs no work. Large ones are dealt into parts:
+    every part of the former meets every part of all.
     """
-    parts = F.ceil(F.col("n") / like.together)
-    mine = F.pmod(F.xxhash64("doc_id", "bucket"), parts)
-    part = F.when(parts > turn, F.least(mine, F.pmod(F.lit(turn) - mine, parts)))
     kind = dict(places.dtypes)["doc_id"]
+    members = _members(places, labels).drop("n")
+    mixed = (members.groupBy("bucket", "label").agg(F.count("*").alias("n")).groupBy("bucket")
+                    .agg(F.sum("n").alias("n"), F.max(F.struct("n", "label")).alias("largest"), F.count("*").alias("components"))
+                    .filter("components > 1"))
+    outside = F.col("label") != F.col("largest.label")
+    minor_parts, parts = F.ceil((F.col("n") - F.col("largest.n")) / like.together), F.ceil(F.col("n") / like.together)
+    mine, among = F.pmod("me", minor_parts), F.pmod(F.shiftright("me", 20), parts)
+    met = F.transform(F.sequence(F.lit(0), minor_parts - 1), lambda k: k * parts + among)
+    meets = F.when(outside, F.transform(F.sequence(F.lit(0), parts - 1), lambda k: mine * parts + k)).otherwise(F.array().cast("array<long>"))
+    dealt = (members.join(mixed, "bucket")
+                    .select("doc_id", "me", "label", "s0", "s1", "s2", "s3", "bucket", F.explode(F.array_union(met, meets)).alias("part"),
+                            outside.alias("outside"), mine.alias("mine"), parts.alias("parts"))
+                    .withColumn("asking", F.col("outside") & (F.floor(F.col("part") / F.col("parts")) == F.col("mine"))).drop("outside", "mine", "parts")
+                    .repartition("bucket", "part").sortWithinPartitions("bucket", "part"))
 
     def pending(batches):
         for group in _whole_groups(batches, 2 * like.together):
-            me = group["me"].to_numpy()
-            i, j, _, codes = _close(group, like)
-            fresh = ~(np.isin(_codes(me[i], me[j]), codes) | np.isin(_codes(me[j], me[i]), codes))
-            rows = np.unique(np.concatenate((i[fresh], j[fresh])))
-            yield from group.select(["doc_id", "bucket", "part", "label"]).take(pa.array(rows)).to_batches()
+            wanted = np.zeros(len(group), bool)
+            for i, j, rank in _pairs(group, _Ranks(group, like), group["asking"].to_numpy()):
+                close = rank != _Ranks.NEVER
+                wanted[i] |= close.any(axis=1)
+                wanted[j[close]] = True
+            yield from group.select(["doc_id", "bucket", "part", "label"]).filter(pa.array(wanted)).to_batches()
 
     def link(batches):
         for group in _whole_groups(batches, 2 * like.together):
             ids = group["doc_id"].combine_chunks()
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows, pa.int64())) for rows in _links(group, like)], ["a", "b"])
 
-    left = _written(_known(places, labels, rejected, part).mapInArrow(pending, f"doc_id {kind}, bucket long, part long, label long"), "pending")
+    left = _written(dealt.mapInArrow(pending, f"doc_id {kind}, bucket long, part long, label long"), "pending")
     return _written(left.join(sets, "doc_id").repartition("bucket", "part").sortWithinPartitions("bucket", "part")
                         .mapInArrow(link, f"a {kind}, b {kind}"), "links")
 
@@ -344,25 +370,24 @@ def near_duplicate_classes(docs: DataFrame, like: Likeness = Likeness()) -> Data
 
     copied = connected_components(copies)
     labels, turn = copied.limit(0), 0  # labels: of the documents in buckets
-    rejected = copied.limit(0).toDF("doc_id", "other")
+    asked, tested = copied.limit(0).select(F.col("a").alias("doc_id"), F.lit(0).cast("long").alias("last")), copied.limit(0)
     while True:
         turn += 1
+        proposed = _written(_proposals(places, labels, asked, like, turn), "proposals")
         both = F.size(F.array_intersect("x", "y"))
+        pairs = (proposed.select("doc_id", F.explode("met.other").alias("other"))
+                         .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
         compared = _written(
-            _proposals(places, labels, rejected, like, turn).join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-            .select("a", "b", "proposed", (100 * both >= like.percent * (F.size("x") + F.size("y") - both)).alias("alike")),
-            "compared")
+            pairs.join(tested, ["a", "b"], "left_anti").join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+                 .select("a", "b", (100 * both >= like.percent * (F.size("x") + F.size("y") - both)).alias("alike")), "compared")
         if not compared.filter("alike").limit(1).count():
             break
         labels = connected_components(labels.union(compared.filter("alike").select("a", "b")))
-        rejected = rejected.union(
-            compared.filter("not alike").select("a", "b", F.explode("proposed").alias("doc_id"))
-                    .select("doc_id", F.when(F.col("doc_id") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("other")))
-    largest = places.agg(F.max(F.array_max("buckets.n"))).first()[0] or 0
-    for turn in range(math.ceil(largest / like.together)):
-        links = _links_left(places, sets, labels, rejected, like, turn)
-        if links.limit(1).count():
-            labels = connected_components(labels.union(links))
+        tested = tested.union(compared.select("a", "b"))
+        asked = asked.union(proposed.select("doc_id", F.array_max("met.rank"))).groupBy("doc_id").agg(F.max("last").alias("last"))
+    links = _links_left(places, sets, labels, like)
+    if links.limit(1).count():
+        labels = connected_components(labels.union(links))
     return (signed.select("doc_id", "n_shingles")
                   .join(copied.toDF("doc_id", "first"), "doc_id", "left").withColumn("first", F.coalesce("first", "doc_id"))
                   .join(labels.toDF("first", "component_id"), "first", "left")
