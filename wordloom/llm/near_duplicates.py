@@ -6,9 +6,9 @@ bucket. Large groups of copies make large buckets, so that pairs are never
 listed whole: in each round the signatures tell every document the few others
 of its buckets that are most like it, these are compared on their full sets,
 and linked documents are one component from then on. Rounds pass over what
-is linked or was asked for before, and go on while they link anything. A last
-pass brings together what is left: every two documents of a bucket that may
-be alike and are of different components.
+is linked or was asked for before. A last pass brings together what is left:
+every two documents of a bucket that may be alike and are of different
+components.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ class Likeness:
     Sets of ``shingle``-word shingles match if their Jaccard similarity is
     at least ``percent`` / 100. ``bands`` of ``rows`` minima each miss a
     pair at the threshold with probability ``(1 - J**rows) ** bands``.
+    ``rounds`` of comparing each document with ``compared`` others join most
+    of what belongs together, before the last pass finds the rest.
     """
 
     shingle: int = 5
@@ -46,6 +48,7 @@ class Likeness:
     rows: int = 4
     together: int = 1000
     compared: int = 8
+    rounds: int = 2
     slack: float = 0.17
 
 
@@ -241,7 +244,7 @@ def _members(places: DataFrame, labels: DataFrame) -> DataFrame:
     """A row for each document and bucket, with its component."""
     return (places.join(labels.toDF("doc_id", "of"), "doc_id", "left")
                   .select("doc_id", F.xxhash64("doc_id").alias("me"), F.xxhash64(F.coalesce("of", "doc_id")).alias("label"),
-                          "s0", "s1", "s2", "s3", F.inline("buckets")))
+                          "s0", "s1", "s2", "s3", "bands", F.inline("buckets")))
 
 
 def _proposals(places: DataFrame, labels: DataFrame, asked: DataFrame, like: Likeness, turn: int) -> DataFrame:
@@ -254,7 +257,7 @@ def _proposals(places: DataFrame, labels: DataFrame, asked: DataFrame, like: Lik
     """
     kind = dict(places.dtypes)["doc_id"]
     known = (_members(places.join(asked, "doc_id", "left").withColumn("buckets", F.transform("buckets", lambda b: b.withField(
-                 "last", F.coalesce("last", F.lit(-1))))).drop("last"), labels)
+                 "last", F.coalesce("last", F.lit(-1))))).drop("last"), labels).drop("bands")
              .withColumn("part", F.pmod(F.xxhash64("doc_id", "bucket", F.lit(turn)), F.ceil(F.col("n") / like.together)))
              .repartition("bucket", "part").sortWithinPartitions("bucket", "part"))
 
@@ -309,7 +312,8 @@ def _links_left(places: DataFrame, sets: DataFrame, labels: DataFrame, like: Lik
 
     In each bucket, everyone outside its largest component meets all others.
     A bucket of one component needs no work. Large ones are dealt into parts:
-    every part of the former meets every part of all.
+    every part of the former meets every part of all. Two documents that share
+    several buckets are compared in the first.
     """
     kind = dict(places.dtypes)["doc_id"]
     members = _members(places, labels).drop("n")
@@ -322,18 +326,21 @@ def _links_left(places: DataFrame, sets: DataFrame, labels: DataFrame, like: Lik
     met = F.transform(F.sequence(F.lit(0), minor_parts - 1), lambda k: k * parts + among)
     meets = F.when(outside, F.transform(F.sequence(F.lit(0), parts - 1), lambda k: mine * parts + k)).otherwise(F.array().cast("array<long>"))
     dealt = (members.join(mixed, "bucket")
-                    .select("doc_id", "me", "label", "s0", "s1", "s2", "s3", "bucket", F.explode(F.array_union(met, meets)).alias("part"),
+                    .select("doc_id", "me", "label", "s0", "s1", "s2", "s3", "bands", "bucket", F.explode(F.array_union(met, meets)).alias("part"),
                             outside.alias("outside"), mine.alias("mine"), parts.alias("parts"))
                     .withColumn("asking", F.col("outside") & (F.floor(F.col("part") / F.col("parts")) == F.col("mine"))).drop("outside", "mine", "parts")
                     .repartition("bucket", "part").sortWithinPartitions("bucket", "part"))
 
     def pending(batches):
         for group in _whole_groups(batches, 2 * like.together):
-            wanted = np.zeros(len(group), bool)
+            wanted, bucket = np.zeros(len(group), bool), group["bucket"].to_numpy()
+            bands = group["bands"].combine_chunks().flatten().to_numpy().reshape(-1, like.bands)
             for i, j, rank in _pairs(group, _Ranks(group, like), group["asking"].to_numpy()):
-                close = rank != _Ranks.NEVER
-                wanted[i] |= close.any(axis=1)
-                wanted[j[close]] = True
+                row, column = np.nonzero(rank != _Ranks.NEVER)
+                i, j = i[row], j[row, column]
+                first = (bands[i] == bands[j]).argmax(axis=1)
+                here = bands[i, first] == bucket[i]
+                wanted[i[here]] = wanted[j[here]] = True
             yield from group.select(["doc_id", "bucket", "part", "label"]).filter(pa.array(wanted)).to_batches()
 
     def link(batches):
@@ -365,14 +372,13 @@ def near_duplicate_classes(docs: DataFrame, like: Likeness = Likeness()) -> Data
                      .select("doc_id", F.explode("bands").alias("bucket")))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     places = _written(entries.join(shared, "bucket").groupBy("doc_id").agg(F.collect_set(F.struct("bucket", "n")).alias("buckets"))
-                             .join(usable.select("doc_id", "s0", "s1", "s2", "s3").distinct(), "doc_id"), "places")
+                             .join(usable.select("doc_id", "s0", "s1", "s2", "s3", "bands").distinct(), "doc_id"), "places")
     sets = _written(_sets(docs, places, like), "shingle_sets")
 
     copied = connected_components(copies)
-    labels, turn = copied.limit(0), 0  # labels: of the documents in buckets
-    asked, tested = copied.limit(0).select(F.col("a").alias("doc_id"), F.lit(0).cast("long").alias("last")), copied.limit(0)
-    while True:
-        turn += 1
+    labels = tested = copied.limit(0)  # labels: of the documents in buckets
+    asked = copied.limit(0).select(F.col("a").alias("doc_id"), F.lit(0).cast("long").alias("last"))
+    for turn in range(like.rounds):
         proposed = _written(_proposals(places, labels, asked, like, turn), "proposals")
         both = F.size(F.array_intersect("x", "y"))
         pairs = (proposed.select("doc_id", F.explode("met.other").alias("other"))
