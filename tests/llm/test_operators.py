@@ -214,6 +214,22 @@ def test_url_rules_and_templates(spark):
     assert {rows[len(urls) + 40 + n].verdict for n in range(40)} == {"allow"}
 
 
+def test_small_and_deep_sections_of_a_host_are_told_apart(spark):
+    # of 1,000 pages, 40 in a section of their own and 40 five levels down are unwanted
+    small, deep = [f"http://big.test/pit/{n}" for n in range(40)], [f"http://big.test/a/b/c{n % 9}/d/pit/{n}" for n in range(40)]
+    good = [f"http://big.test/a/b/c{n % 9}/d/fine/{n}" for n in range(460)] + [f"http://big.test/s{n % 30}/{n}" for n in range(460)]
+    pages = spark.createDataFrame(list(enumerate(small + deep + good)), "page_id long, url string")
+    labels = spark.createDataFrame([(n, int(n < 80)) for n in range(0, 1000, 2)], "page_id long, unwanted int")
+    blocked = {r.page_id for r in url_filter.judge_urls(pages, labels).collect() if r.verdict == "block"}
+    assert blocked == set(range(80))
+
+
+def test_urls_of_empty_tables(spark):
+    pages, labels = spark.createDataFrame([], "page_id long, url string"), spark.createDataFrame([], "page_id long, unwanted int")
+    assert url_filter.judge_urls(pages, labels).count() == 0
+    assert [r.verdict for r in url_filter.judge_urls(spark.createDataFrame([(1, "http://a.test/x")], pages.schema), labels).collect()] == ["allow"]
+
+
 def test_toxicity_on_held_out_documents(spark):
     # made-up insults stand in for toxic words
     rows = [(n, prose(60, n) + (" you snarf " if n % 4 == 0 else " ") + prose(60, n + 5000), int(n % 4 == 0)) for n in range(600)]

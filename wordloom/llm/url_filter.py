@@ -36,15 +36,12 @@ RULES = (
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """``levels`` of the path are told apart. A literal segment has at least
-    ``least_pages`` pages and ``least_share`` of its branch, and a rate of
-    unwanted pages ``deviations`` standard errors from its siblings'.
+    """A literal segment has at least ``least_pages`` pages, and a rate of
+    unwanted ones ``deviations`` standard errors from its siblings'.
     ``prior_pages`` is the weight of the level above in every rate; a
     template is blocked from the smoothed rate ``block_from`` on."""
 
-    levels: int = 3
     least_pages: int = 10
-    least_share: float = 0.05
     deviations: float = 2.0
     prior_pages: float = 5.0
     block_from: float = 0.5
@@ -81,24 +78,32 @@ def _rates(pages: DataFrame, *keys: str) -> DataFrame:
 def _literal_segments(pages: DataFrame, settings: TreeSettings) -> DataFrame:
     """``(host, template, segment)`` of the branches that stay apart."""
     child = _rates(pages, "host", "template", "segment")
-    whole = child.groupBy("host", "template").agg(*(F.sum(c).alias(f"all_{c}") for c in ("n", "labelled", "bad")))
+    whole = child.groupBy("host", "template").agg(*(F.sum(c).alias(f"all_{c}") for c in ("labelled", "bad")))
     others = F.col("all_labelled") - F.col("labelled")
     pooled = (F.col("all_bad") + 1) / (F.col("all_labelled") + 2)
     error = F.sqrt(pooled * (1 - pooled) * (1 / F.greatest("labelled", F.lit(1)) + 1 / F.greatest(others, F.lit(1))))
     gap = F.abs(F.col("bad") / F.greatest("labelled", F.lit(1)) - (F.col("all_bad") - F.col("bad")) / F.greatest(others, F.lit(1)))
     return (child.join(whole, ["host", "template"])
-                 .filter((F.col("n") >= settings.least_pages) & (F.col("n") >= settings.least_share * F.col("all_n"))
-                         & (F.col("labelled") > 0) & (others > 0) & (gap > settings.deviations * error))
+                 .filter((F.col("n") >= settings.least_pages) & (F.col("labelled") > 0) & (others > 0) & (gap > settings.deviations * error))
                  .select("host", "template", "segment", F.lit(True).alias("literal")))
 
 
+def _may_split(pages: DataFrame, level: int, settings: TreeSettings) -> bool:
+    """Whether some branch has wanted and unwanted pages, and enough of them go on below ``level``."""
+    longer = F.count_if(F.size(F.split("path", "/")) > level + 1)
+    mixed = (pages.groupBy("host", "template").agg(F.min("unwanted").alias("least"), F.max("unwanted").alias("most"), longer.alias("longer"))
+                  .filter((F.col("least") != F.col("most")) & (F.col("longer") >= settings.least_pages)))
+    return mixed.limit(1).count() > 0
+
+
 def with_templates(pages: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Adds ``template``, the path with variable and similar segments as ``*``.
 
-    ``pages`` has ``host, path`` and ``unwanted`` (1, 0 or null if unknown).
+    It goes down the path as far as a branch can be split there. ``pages`` has ``host, path`` and ``unwanted`` (1, 0 or null if unknown).
     """
-    pages = pages.withColumn("template", F.lit(""))
-    for level in range(1, settings.levels + 1):
+    pages, level = pages.withColumn("template", F.lit("")), 0
+    while _may_split(pages, level, settings):
+        level += 1
         pages = pages.withColumn("segment", F.coalesce(F.get(F.split("path", "/"), F.lit(level)), F.lit("")))
         longer = F.concat("template", F.lit("/"), F.when(F.col("literal"), F.col("segment")).otherwise("*"))
         pages = (pages.join(_literal_segments(pages, settings), ["host", "template", "segment"], "left")
