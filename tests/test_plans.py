@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 
 from wordloom.operators import search
 from wordloom.plans import hashed, text_stats
+from wordloom.sources import corpus
 from wordloom.sources.corpus import load_corpus
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -19,12 +20,21 @@ def plan(df) -> str:
     return buf.getvalue()
 
 
-def test_documents_are_partitioned_by_id_alone(spark, sf001):
+def test_repeated_records_are_dropped_as_they_are_read(spark, sf001):
     text = plan(load_corpus(spark, sf001, ["text"]))
-    assert "ReadSchema: struct<doc_id:bigint,text:string>" in text
-    for job in (text_stats.text_previews, text_stats.length_labels, text_stats.filtered_tokens, hashed.hashed_term_counts):
-        keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan(job(spark, sf001)))
-        assert keys and all(re.fullmatch(r"doc_id#\d+L", key) for key in keys), job
+    assert re.search("ReadSchema: struct<doc_id:bigint,text:string,\\w*row_index:bigint>", text)
+    for job in (text_stats.text_previews, text_stats.length_labels, text_stats.filtered_tokens, text_stats.term_document_frequency,
+                hashed.hashed_term_counts):
+        steps = plan(job(spark, sf001)).split("== Physical Plan ==")[1]
+        assert "SortAggregate" not in steps and "SortMergeJoin" not in steps, job
+        # a file of one row group is dealt out as it was read, before texts become tokens
+        assert re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", steps)[-1].startswith("doc_id"), job
+
+
+def test_many_repeated_records_are_joined(spark, sf001, monkeypatch):
+    want = sorted(load_corpus(spark, sf001, ["url"]).collect())
+    monkeypatch.setattr(corpus, "BROADCAST_RECORDS", 0)
+    assert sorted(load_corpus(spark, sf001, ["url"]).collect()) == want
 
 
 def test_featurizer_stays_in_the_jvm(spark, sf001):

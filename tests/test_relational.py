@@ -221,7 +221,7 @@ def test_stop_words_lose_all_surrounding_whitespace(spark):
     assert [r.word for r in custom_stop_words(words).collect()] == ["the"]
 
 
-def test_long_feeds_are_searched_to_their_end(spark, tmp_path):
+def test_only_the_first_records_of_a_feed_are_searched(spark, tmp_path):
     import datetime
     import json
 
@@ -231,8 +231,9 @@ def test_long_feeds_are_searched_to_their_end(spark, tmp_path):
     from wordloom.plans.searches import json_corpus_end_to_end
 
     n = 30_002
-    texts = ["amber lantern harbour", *(f"word{i}" for i in range(n - 2)), "amber lantern harbour"]
+    texts = ["amber lantern harbour" if i in (0, 29_999, 30_000) else f"word{i}" for i in range(n)]
     pq.write_table(pa.table({"feed_file": ["f"] * n, "line_no": range(n), "line": [json.dumps({"text": t}) for t in texts],
                              "received_at": [datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc)] * n}),
                    tmp_path / "crawl_feed.parquet")
-    assert json_corpus_end_to_end(spark, str(tmp_path), k=1).first().position == n - 1
+    assert [r.position for r in json_corpus_end_to_end(spark, str(tmp_path), k=2).collect()] == [29_999, 1]
+    assert [r.position for r in json_corpus_end_to_end(spark, str(tmp_path), n=n, k=2).collect()] == [29_999, 30_000]

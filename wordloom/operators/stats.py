@@ -19,19 +19,23 @@ def term_occurrences(docs: DataFrame, words: str = "filtered_words") -> DataFram
         "doc_id", F.col("position").cast("int"), "word")
 
 
-def term_document_frequency(docs: DataFrame, words: str = "filtered_words") -> DataFrame:
-    """``(term, term_count, doc_freq)`` for every distinct term.
+def occurrences_and_documents(docs: DataFrame, values: str, name: str, count: str) -> DataFrame:
+    """``name``, ``count`` and ``doc_freq`` of every distinct element of the array column ``values``.
 
-    Each document lists its terms once per occurrence and once more for
-    itself, so one aggregation by term gives both figures.
+    Each document lists its elements once per occurrence and once more for
+    itself, so one aggregation by element gives both figures.
     """
-    def entries(terms, occurrences: int, documents: int):
-        return F.transform(terms, lambda term: F.struct(
-            term.alias("term"), F.lit(occurrences).alias("n"), F.lit(documents).alias("d")))
+    def entries(elements, occurrences: int, documents: int):
+        return F.transform(elements, lambda element: F.struct(
+            element.alias(name), F.lit(occurrences).alias("n"), F.lit(documents).alias("d")))
+
+    listed = F.concat(entries(F.col(values), 1, 0), entries(F.array_distinct(values), 0, 1))
+    return docs.select(F.inline(listed)).groupBy(name).agg(F.sum("n").alias(count), F.sum("d").alias("doc_freq"))
 
-    listed = F.concat(entries(F.col(words), 1, 0), entries(F.array_distinct(words), 0, 1))
-    return (docs.select(F.inline(listed)).groupBy("term")
-                .agg(F.sum("n").alias("term_count"), F.sum("d").alias("doc_freq")))
+
+def term_document_frequency(docs: DataFrame, words: str = "filtered_words") -> DataFrame:
+    """``(term, term_count, doc_freq)`` for every distinct term."""
+    return occurrences_and_documents(docs, words, "term", "term_count")
 
 
 def vocabulary_size_of(docs: DataFrame, words: str = "filtered_words",

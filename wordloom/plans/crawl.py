@@ -10,7 +10,7 @@ from wordloom.functions.text import (
 )
 from wordloom.operators import ids, revisions, tables
 from wordloom.sources import feed
-from wordloom.sources.corpus import load_corpus, read_table, read_web_docs, unique_records
+from wordloom.sources.corpus import load_corpus, read_table
 from wordloom.workspace import new_run_dir
 
 
@@ -20,7 +20,7 @@ def dedupe_crawl_records(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes the clean table, and beside it the records whose timestamp does
     not parse, with the raw value.
     """
-    records = unique_records(read_web_docs(spark, data_dir))
+    records = load_corpus(spark, data_dir)
     clean = records.select("doc_id", "url", normalized_host("host").alias("host"), "text",
                            crawl_time("timestamp").alias("crawled_at"), "fetched_at",
                            F.col("timestamp").alias("_raw"))
@@ -64,17 +64,13 @@ def crawl_arrival_lag(spark: SparkSession, data_dir: str, late_seconds: int = 86
 
 def first_n_documents(spark: SparkSession, data_dir: str, n: int = 30_000) -> DataFrame:
     """The ``n`` documents with the smallest ids, all columns unchanged."""
-    return ids.first_n(unique_records(read_web_docs(spark, data_dir)), n)
+    return ids.first_n(load_corpus(spark, data_dir), n)
 
 
 def sample_documents(spark: SparkSession, data_dir: str, fraction: float = 0.01,
                      seed: int = 42) -> DataFrame:
-    """Each document kept independently with probability ``fraction``.
-
-    Sampling comes before deduplication: copies of a record share the
-    decision, so only the sample is shuffled.
-    """
-    return unique_records(ids.bernoulli_sample(read_web_docs(spark, data_dir), fraction, seed))
+    """Each document kept independently with probability ``fraction``."""
+    return ids.bernoulli_sample(load_corpus(spark, data_dir), fraction, seed)
 
 
 def assign_dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:

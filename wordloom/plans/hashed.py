@@ -16,33 +16,28 @@ from wordloom.functions.vectors import vector_nonzeros, vector_norm, vector_size
 from wordloom.operators import features as feat
 from wordloom.operators import search
 from wordloom.workspace import new_run_dir
-from wordloom.sources.corpus import read_web_docs, texts_of, unique_records
+from wordloom.sources.corpus import load_corpus, read_json_corpus, texts_of
 
 
 def hashed_corpus(spark: SparkSession, data_dir: str, num_features: int = feat.NUM_FEATURES,
                   tokenizer: str = "regex", keep=("doc_id",), derive=None) -> feat.Featurized:
     """Fit and apply the hashed TF-IDF featurizer on the corpus."""
     cols = ["text"] + [c for c in keep if c not in ("doc_id", "text", "words", "filtered_words")]
-    records = read_web_docs(spark, data_dir).select("doc_id", *cols)
-    return feat.fit_hashing_tfidf(records, num_features, tokenizer, keep=keep, derive=derive, repeated=True)
+    return feat.fit_hashing_tfidf(load_corpus(spark, data_dir, cols), num_features, tokenizer, keep=keep, derive=derive)
 
 
-def featurize_and_store(spark: SparkSession, data_dir: str, job: str,
-                        num_features: int = feat.NUM_FEATURES, tokenizer: str = "regex") -> dict:
-    """Fit the featurizer, then save the model, the IDF weights and the postings.
+def store_featurized(fitted: feat.Featurized, run: str) -> DataFrame:
+    """Save the model, the IDF weights and the postings; return the postings as stored.
 
     Postings are sorted by ``doc_id`` within files so that fetching one
     document later skips all row groups but one.
     """
-    run = new_run_dir(spark, job)
-    fitted = hashed_corpus(spark, data_dir, num_features, tokenizer)
-    paths = {"model": f"{run}/model", "idf_weights": f"{run}/idf_weights",
-             "postings": f"{run}/postings"}
-    feat.save_model(fitted.model, paths["model"])
-    fitted.idf_weights(spark).coalesce(1).write.parquet(paths["idf_weights"])
-    fitted.unit_postings().sortWithinPartitions("doc_id", "feature").write.parquet(paths["postings"])
+    spark = fitted.docs.sparkSession
+    feat.save_model(fitted.model, f"{run}/model")
+    fitted.idf_weights(spark).coalesce(1).write.parquet(f"{run}/idf_weights")
+    fitted.unit_postings().sortWithinPartitions("doc_id", "feature").write.parquet(f"{run}/postings")
     fitted.release()
-    return paths
+    return spark.read.parquet(f"{run}/postings")
 
 
 def featurize_corpus_hashing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,28 +47,35 @@ def featurize_corpus_hashing(spark: SparkSession, data_dir: str) -> DataFrame:
     hashed buckets, IDF, L2 normalization. Saves the fitted pipeline and the
     IDF weights per bucket for later transforms, and the postings table.
     """
-    paths = featurize_and_store(spark, data_dir, "featurize_corpus_hashing")
-    return spark.read.parquet(paths["postings"])
+    return store_featurized(hashed_corpus(spark, data_dir), new_run_dir(spark, "featurize_corpus_hashing"))
 
 
 def featurize_corpus_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job with whitespace tokens (punctuation stays attached)."""
-    paths = featurize_and_store(spark, data_dir, "featurize_corpus_whitespace",
-                                tokenizer="whitespace")
-    return spark.read.parquet(paths["postings"])
+    return store_featurized(hashed_corpus(spark, data_dir, tokenizer="whitespace"), new_run_dir(spark, "featurize_corpus_whitespace"))
+
+
+def featurize_json_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The main job on a folder of JSON Lines files, gzip included.
+
+    Each object has a ``doc_id`` and a ``text`` (absent or null is empty). A
+    compressed file is read by one task; its records are dealt to all tasks
+    before their texts are tokenized, which also drops repeated deliveries.
+    """
+    records = read_json_corpus(spark, folder, "doc_id bigint, text string").filter("doc_id is not null")
+    docs = records.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).distinct()
+    return store_featurized(feat.fit_hashing_tfidf(docs), new_run_dir(spark, "featurize_json_files"))
 
 
 def hashed_term_counts(spark: SparkSession, data_dir: str,
                        num_features: int = feat.NUM_FEATURES) -> DataFrame:
     """Raw term frequencies: ``(doc_id, feature, count)``; no IDF needed."""
-    counted = feat.count_only(read_web_docs(spark, data_dir).select("doc_id", "text"), num_features)
-    return feat.hashed_counts(unique_records(counted.select("doc_id", "tf_features")))
+    return feat.hashed_counts(feat.count_only(load_corpus(spark, data_dir, ["text"]), num_features))
 
 
 def idf_weights_hashed(spark: SparkSession, data_dir: str, min_doc_freq: int = 0) -> DataFrame:
     """``(feature, doc_freq, idf)`` per bucket seen in the corpus."""
-    records = read_web_docs(spark, data_dir).select("doc_id", "text")
-    fitted = feat.fit_hashing_tfidf(records, min_doc_freq=min_doc_freq, repeated=True)
+    fitted = feat.fit_hashing_tfidf(load_corpus(spark, data_dir, ["text"]), min_doc_freq=min_doc_freq)
     return fitted.idf_weights(spark)
 
 

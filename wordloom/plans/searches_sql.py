@@ -67,7 +67,8 @@ merged AS (SELECT coalesce(b.doc_id, l.doc_id) AS doc_id,
 SELECT doc_id, feature::INTEGER AS feature, weight FROM m_unit"""
 
 JSON_CORPUS_END_TO_END_SQL = f"""WITH {_FEED_RECORDS},
-corpus AS (SELECT (row_number() OVER (ORDER BY feed_file, line_no) - 1) AS doc_id, text FROM records),
+corpus AS (SELECT (row_number() OVER (ORDER BY feed_file, line_no) - 1) AS doc_id, text FROM records
+           ORDER BY feed_file, line_no LIMIT 30000),
 {featurize_ctes('c', 'corpus')},
 q AS (SELECT feature, weight AS qw FROM c_unit WHERE doc_id = 0),
 s AS (SELECT u.doc_id, sum(u.weight * q.qw) AS score FROM c_unit u JOIN q USING (feature) GROUP BY u.doc_id),

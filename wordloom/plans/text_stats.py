@@ -19,26 +19,19 @@ from wordloom.operators.search import top_k_per_group
 from wordloom.operators.tokens import (
     default_stop_words, remove_custom_stop_words, remove_stop_words, tokenize,
 )
-from wordloom.sources.corpus import custom_stop_words, load_corpus, read_table, read_web_docs, unique_records
-
-
-def token_records(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
-    """Crawl records, repeated deliveries included, with ``words`` and
-    ``filtered_words`` (null text is empty)."""
-    records = read_web_docs(spark, data_dir).select("doc_id", "text", *extra)
-    return (records.withColumn("words", regex_words("text"))
-                   .withColumn("filtered_words", without_words(F.col("words"), default_stop_words())))
+from wordloom.sources.corpus import custom_stop_words, load_corpus, read_table
 
 
 def token_docs(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
-    """``doc_id``, ``words`` and ``filtered_words`` of each document."""
-    return unique_records(token_records(spark, data_dir, extra).drop("text"))
+    """Documents with ``words`` and ``filtered_words`` (null text is empty)."""
+    return (load_corpus(spark, data_dir, ["text", *extra]).withColumn("words", regex_words("text"))
+                   .withColumn("filtered_words", without_words(F.col("words"), default_stop_words())))
 
 
 def document_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(doc_id, n_chars, n_tokens)``; tokens without stop words."""
-    return unique_records(token_records(spark, data_dir).select(
-        "doc_id", n_chars("text").alias("n_chars"), F.size("filtered_words").alias("n_tokens")))
+    return token_docs(spark, data_dir).select(
+        "doc_id", n_chars("text").alias("n_chars"), F.size("filtered_words").alias("n_tokens"))
 
 
 def regex_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +41,7 @@ def regex_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def whitespace_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(doc_id, words)``: the text lower-cased and split at each whitespace."""
-    records = read_web_docs(spark, data_dir).select("doc_id", "text")
-    return unique_records(tokenize(records, "whitespace").select("doc_id", "words"))
+    return tokenize(load_corpus(spark, data_dir, ["text"]), "whitespace").select("doc_id", "words")
 
 
 def filtered_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,12 +90,12 @@ def document_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_size(spark: SparkSession, data_dir: str, min_length: int = 2) -> DataFrame:
     """Distinct filtered tokens with at least ``min_length`` characters."""
-    return stats.vocabulary_size_of(token_records(spark, data_dir), min_length=min_length)
+    return stats.vocabulary_size_of(token_docs(spark, data_dir), min_length=min_length)
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog estimate of the vocabulary size."""
-    return stats.approx_vocabulary_size_of(token_records(spark, data_dir))
+    return stats.approx_vocabulary_size_of(token_docs(spark, data_dir))
 
 
 def vocabulary_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +110,7 @@ def vocabulary_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary size under the regex and under the whitespace tokenizer."""
     regex = vocabulary_size(spark, data_dir)
-    ws_docs = remove_stop_words(tokenize(read_web_docs(spark, data_dir).select("doc_id", "text"), "whitespace"))
+    ws_docs = remove_stop_words(tokenize(load_corpus(spark, data_dir, ["text"]), "whitespace"))
     ws = stats.vocabulary_size_of(ws_docs)
     return (regex.select(F.lit("regex").alias("tokenizer"), "vocabulary_size")
                  .unionByName(ws.select(F.lit("whitespace").alias("tokenizer"), "vocabulary_size")))
@@ -136,20 +128,20 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 def text_previews(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """First ``n`` code points of each text followed by ``...``."""
-    return unique_records(read_web_docs(spark, data_dir).select("doc_id", text_preview("text", n).alias("preview")))
+    return load_corpus(spark, data_dir, ["text"]).select("doc_id", text_preview("text", n).alias("preview"))
 
 
 def token_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and the first ten tokens, before and after stop words."""
-    return unique_records(token_records(spark, data_dir).select(
+    return token_docs(spark, data_dir).select(
         "doc_id", F.size("words").cast("int").alias("token_count"), token_preview("words").alias("token_preview"),
         F.size("filtered_words").cast("int").alias("filtered_count"),
-        token_preview("filtered_words").alias("filtered_preview")))
+        token_preview("filtered_words").alias("filtered_preview"))
 
 
 def length_labels(spark: SparkSession, data_dir: str, threshold: int = 500) -> DataFrame:
     """``(doc_id, n_chars, label)``: label 1.0 for texts longer than ``threshold``."""
-    docs = unique_records(read_web_docs(spark, data_dir).select("doc_id", n_chars("text").cast("int").alias("n_chars")))
+    docs = load_corpus(spark, data_dir, ["text"]).select("doc_id", n_chars("text").cast("int").alias("n_chars"))
     return docs.withColumn("label", (F.col("n_chars") > threshold).cast("double"))
 
 
@@ -165,14 +157,14 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def featureless_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with no filtered token, and why."""
-    return unique_records(stats.featureless(token_records(spark, data_dir)))
+    return stats.featureless(token_docs(spark, data_dir))
 
 
 def host_vocabulary_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host: documents, filtered tokens, vocabulary size and corpus share."""
-    records = token_records(spark, data_dir, extra=["host"]).withColumn("host", normalized_host("host"))
+    records = token_docs(spark, data_dir, extra=["host"]).withColumn("host", normalized_host("host"))
     total = document_count(spark, data_dir).first()[0]
-    per_host = (unique_records(records.select("doc_id", "host", F.size("filtered_words").alias("n_tokens")))
+    per_host = (records.select("host", F.size("filtered_words").alias("n_tokens"))
                 .groupBy("host").agg(F.count("*").cast("bigint").alias("documents"),
                                      F.sum("n_tokens").cast("bigint").alias("filtered_tokens")))
     vocab = (records.select(F.col("host").alias("_vh"), F.explode("filtered_words").alias("term"))
@@ -203,7 +195,7 @@ def top_terms_per_host(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 
 def term_buckets(spark: SparkSession, data_dir: str, num_features: int = 20_000) -> DataFrame:
     """``(term, feature)``: the hash bucket of every distinct filtered term."""
-    terms = stats.distinct_terms(token_records(spark, data_dir))
+    terms = stats.distinct_terms(token_docs(spark, data_dir))
     return bucket_terms(terms, num_features).select("term", "feature")
 
 
@@ -225,7 +217,7 @@ def hash_size_comparison(spark: SparkSession, data_dir: str, sizes=(20_000, 1_00
     """Per hash size: distinct terms, occupied buckets, colliding terms and
     the largest bucket."""
     out = None
-    terms = stats.distinct_terms(token_records(spark, data_dir)).persist()
+    terms = stats.distinct_terms(token_docs(spark, data_dir)).persist()
     for n in sizes:
         per_bucket = (bucket_terms(terms, n).groupBy("feature")
                       .agg(F.count("*").alias("c")))
@@ -249,9 +241,8 @@ def exact_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from wordloom.functions.text import is_blank
 
-    records = read_web_docs(spark, data_dir).filter(~is_blank("text"))
-    keyed = unique_records(records.select("doc_id", F.sha2(F.col("text"), 256).alias("digest"),
-                                          n_chars("text").alias("n_chars")))
+    docs = load_corpus(spark, data_dir, ["text"]).filter(~is_blank("text"))
+    keyed = docs.select("doc_id", F.sha2(F.col("text"), 256).alias("digest"), n_chars("text").alias("n_chars"))
     groups = keyed.groupBy("digest", "n_chars").agg(
         F.min("doc_id").alias("keep_id"), F.count("*").cast("bigint").alias("copies"),
         F.array_sort(F.collect_list("doc_id")).alias("doc_ids"))

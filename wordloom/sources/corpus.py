@@ -66,6 +66,10 @@ SCHEMAS = {
 }
 
 
+#: More repeated records than this are not broadcast; the list takes 16 bytes for each.
+BROADCAST_RECORDS = 1_000_000
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -80,31 +84,43 @@ def read_web_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "web_docs")
 
 
-def unique_records(df: DataFrame) -> DataFrame:
-    """One row per ``doc_id``, partitioned by ``doc_id``.
+def _repeated_records(rows: DataFrame, place) -> DataFrame:
+    """``(doc_id, _first)`` of records delivered more than once, and the place of the one to keep.
+
+    Only ids and places are read. The list is broadcast if a count shows it
+    to be short; a longer one is joined by ``doc_id``.
+    """
+    repeated = (rows.select("doc_id", place.alias("_place")).groupBy("doc_id")
+                    .agg(F.min("_place").alias("_first"), F.count("*").alias("_n")).filter("_n > 1").drop("_n").persist())
+    return F.broadcast(repeated) if repeated.limit(BROADCAST_RECORDS + 1).count() <= BROADCAST_RECORDS else repeated
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt to all cores if its files give work to fewer.
 
-    A re-delivered crawl record equals the first in every column, so any of
-    its rows will do; copies are dropped before the shuffle where a task
-    sees them. Derive small values first and pass only these: the columns
-    that are used afterwards are all that is shuffled.
+    A Parquet row group is read by one task, and what follows the scan stays
+    in that task. Large corpora have more row groups than cores.
     """
-    values = [F.any_value(c).alias(c) for c in df.columns if c != "doc_id"]
-    if not values:
-        return df.distinct()
-    return df.groupBy("doc_id").agg(*values).select(*df.columns)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(2 * cores, "doc_id") if df.rdd.getNumPartitions() < cores else df
 
 
 def load_corpus(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     """The corpus: one row per ``doc_id`` of ``web_docs``.
 
     ``columns`` prunes the scan; ``doc_id`` is always included. Text is kept
-    as stored (null stays null); featurizers read null as empty.
+    as stored (null stays null); featurizers read null as empty. A
+    re-delivered crawl record equals the first in every column, so any of its
+    rows will do; the others are left out as they are read, without a shuffle.
     """
-    df = read_web_docs(spark, data_dir)
-    if columns is not None:
-        cols = ["doc_id"] + [c for c in columns if c != "doc_id"]
-        df = df.select(*cols)
-    return unique_records(df)
+    rows = read_web_docs(spark, data_dir)
+    names = [f.name for f in WEB_DOCS_SCHEMA] if columns is None else ["doc_id"] + [c for c in columns if c != "doc_id"]
+    if names == ["doc_id"]:
+        return rows.select("doc_id").distinct()
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    kept = (rows.select(*names, place.alias("_place")).join(_repeated_records(rows, place), "doc_id", "left")
+                .filter("_first is null or _first = _place").select(*names))
+    return spread(kept)
 
 
 def texts_of(spark: SparkSession, data_dir: str, doc_ids) -> DataFrame:
