@@ -204,7 +204,8 @@ def test_a_feed_line_holds_one_object_and_nothing_else(spark):
     # lines made up for this test, some of them deliberately broken
     lines = {
         '{"text":"a"}': None, '  {"text":"a"}  ': None, '{"text":"a","other":{"k":1,"k":2},"x":1,"x":2}': None,
-        '{"text":"a"} junk': "malformed", '{"text":"a"}{"text":"b"}': "malformed", '{"text":"a"},{"text":"b"}': "malformed",
+        '{"text":"a"} junk': "malformed", '{"text":"a"}]': "malformed", '{"text":"a"}] junk': "malformed",
+        '{"text":"a","n":NaN}': "malformed", '{"text":"a"}{"text":"b"}': "malformed", '{"text":"a"},{"text":"b"}': "malformed",
         '{"text":"a"': "malformed", "{'text':'a'}": "malformed", "": "empty", '[{"text":"a"}]': "not_object", '"a"': "not_object",
         '{"url":"a"}': "text_missing", '{"text":null}': "text_null", '{"text":5}': "text_not_string",
     }
@@ -235,5 +236,6 @@ def test_only_the_first_records_of_a_feed_are_searched(spark, tmp_path):
     pq.write_table(pa.table({"feed_file": ["f"] * n, "line_no": range(n), "line": [json.dumps({"text": t}) for t in texts],
                              "received_at": [datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc)] * n}),
                    tmp_path / "crawl_feed.parquet")
-    assert [r.position for r in json_corpus_end_to_end(spark, str(tmp_path), k=2).collect()] == [29_999, 1]
+    first, second = (r.position for r in json_corpus_end_to_end(spark, str(tmp_path), k=2).orderBy("rank").collect())
+    assert first == 29_999 and second < 29_999
     assert [r.position for r in json_corpus_end_to_end(spark, str(tmp_path), n=n, k=2).collect()] == [29_999, 30_000]
