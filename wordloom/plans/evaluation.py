@@ -13,6 +13,7 @@ from wordloom.plans.hashed import hashed_corpus
 from wordloom.plans.models import keep_label_classifier, keep_labels
 from wordloom.plans.vocab import vocabulary_features
 from wordloom.sources.corpus import read_table
+from wordloom.workspace import new_run_dir
 
 
 def calibration(predictions: DataFrame, bins: int = 10) -> DataFrame:
@@ -45,7 +46,7 @@ def cross_validated(docs: DataFrame, folds: int = 5, reg_param: float = 0.01) ->
     compared on the same ones.
     """
     dealt = docs.withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(folds)))
-    learner = LogisticRegression(regParam=reg_param, maxIter=30, tol=1e-4)
+    learner = LogisticRegression(regParam=reg_param, maxIter=15, tol=1e-3)
     parts = []
     for fold in range(folds):
         train = dealt.filter(F.col("fold") != fold)
@@ -70,16 +71,16 @@ def featurizer_choice_for_labels(spark: SparkSession, data_dir: str) -> DataFram
     model that has not seen it.
     """
     labels = keep_labels(read_table(spark, data_dir, "doc_labels")).persist()
-    rows = []
+    run, rows = new_run_dir(spark, "featurizer_choice_for_labels"), []
     for name, tokenizer, size in (("hashed_20000", "regex", 20_000), ("hashed_1000", "regex", 1_000),
                                   ("whitespace_20000", "whitespace", 20_000), ("vocabulary_20000", None, 20_000)):
         fitted = hashed_corpus(spark, data_dir, size, tokenizer) if tokenizer else vocabulary_features(spark, data_dir, size)
         docs = fitted.docs if tokenizer else fitted.vectors().withColumnRenamed("count_normalized_features", "features")
-        judged = docs.select("doc_id", "features").join(labels, "doc_id").persist()
-        predictions = cross_validated(judged).persist()
-        rows.append((name, *rate_predictions(predictions)))
-        for table in (predictions, judged):
-            table.unpersist()
+        # judged documents are few: read back, they make as few tasks for each step of training
+        docs.select("doc_id", "features").join(labels, "doc_id").write.parquet(f"{run}/{name}")
         fitted.release()
+        predictions = cross_validated(spark.read.parquet(f"{run}/{name}")).persist()
+        rows.append((name, *rate_predictions(predictions)))
+        predictions.unpersist()
     labels.unpersist()
     return spark.createDataFrame(rows, "featurizer string, documents long, majority_rate double, accuracy double, area_under_roc double")
