@@ -16,6 +16,7 @@ from wordloom.llm import (decontamination, language_model, near_duplicates, qual
                           site_quality, source_mix, toxicity, url_filter)
 from wordloom.llm.automaton import compile_patterns
 from wordloom.llm.components import connected_components
+from wordloom.llm.labelled import with_labels
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 RNG = np.random.default_rng(3)
@@ -250,6 +251,29 @@ def test_toxicity_is_learned_from_the_whole_sample(spark, tmp_path, monkeypatch)
     assert seen[-1] == scored.filter("not held_out").count()
 
 
+def test_toxicity_is_learned_from_every_labelled_document(spark):
+    # made-up insults; the second stands in one document only, of one shard
+    rows = [(n, prose(60, n) + (" you snarf " if n % 4 == 0 else " ") + prose(60, n + 5000), int(n % 4 == 0)) for n in range(600)]
+    rows.append((601, "grumpkin " * 3 + prose(20, 7), 1))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    settings = toxicity.Settings(shard_bytes=100_000)
+    network = toxicity.train_network(frame, settings)
+    began = toxicity.PhraseNetwork(settings)
+    once = toxicity.word_buckets(toxicity.tb.texts_of(toxicity.pa.array(["grumpkin"])), settings.buckets)[0][0]
+    assert (network.embeddings[once] != began.embeddings[once]).any()
+    scored = toxicity.score_toxicity(frame, network).collect()
+    assert sum((r.score >= 0.7) == r.label for r in scored) >= 0.97 * len(scored)
+
+
+def test_site_classifier_reads_every_labelled_document(spark):
+    frame = spark.createDataFrame([(n, "made up, 12!" if n % 3 else "made up") for n in range(12000)], "doc_id long, text string")
+    found = with_labels(frame, frame.selectExpr("doc_id", "int(doc_id % 3 = 0) as label"))
+    assert found.count() == 12000
+    weights = site_quality.train_classifier(found)
+    x = site_quality.text_makeup(site_quality.tb.texts_of(site_quality.pa.array(["made up", "made up, 12!"])))
+    assert (x @ weights > 0).tolist() == [True, False]
+
+
 def test_mix_comes_near_its_targets(spark, docs):
     rows = [(n, prose(int(RNG.integers(1, 80)), n), "abc"[min(n % 7, 2)]) for n in range(700)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
