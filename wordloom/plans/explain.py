@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.vectors import to_postings
 from wordloom.operators import vocabulary as voc
+from wordloom.operators.block_search import unpacked
 from wordloom.operators.search import SCORE
 from wordloom.plans.models import keep_labels
-from wordloom.plans.searches import search_by_document, search_by_text
+from wordloom.plans.searches import corpus_blocks, search_by_document, search_by_text
 from wordloom.plans.text_stats import token_docs
 from wordloom.plans.vocab import vocabulary_features
 from wordloom.sources.corpus import read_table
@@ -25,10 +26,11 @@ def explain_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     contributions add up to its similarity.
     """
     fv = vocabulary_features(spark, data_dir)
-    postings = to_postings(fv.vectors(), "count_normalized_features", "doc_id").persist()
+    blocks = corpus_blocks(fv.vectors(), "count_normalized_features")
+    postings = unpacked(blocks).select("doc_id", F.inline("entries")).toDF("doc_id", "feature", "weight")
     model = PipelineModel([voc.vocabulary_pipeline(fv.vocab), SQLTransformer(statement="SELECT *, count_normalized_features AS features FROM __THIS__")])
-    requests, doc_ids = read_table(spark, data_dir, "search_requests"), fv.docs.select("doc_id")
-    hits = search_by_document(requests, postings, doc_ids).union(search_by_text(requests, model, postings, doc_ids))
+    requests = read_table(spark, data_dir, "search_requests")
+    hits = search_by_document(requests, blocks).union(search_by_text(requests, model, blocks)).persist()
 
     texts = model.transform(requests.filter("doc_id is null").select("request_id", F.col("query_text").alias("text")))
     asked = (requests.select("request_id", "doc_id").join(postings, "doc_id").drop("doc_id")
