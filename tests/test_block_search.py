@@ -42,3 +42,16 @@ def test_tasks_send_only_their_best_documents(spark):
                                      F.expr("array(struct(1 as index, 1D as value))").alias("entries"))
     found = block_search.best_documents(queries, block_search.document_blocks(docs.coalesce(2)).persist())
     assert found.count() <= 2 * 50 * 10
+
+
+def test_kept_blocks_are_compact_and_give_back_their_documents(spark, monkeypatch):
+    rows, docs = _vectors(spark, 3000, 5000, 3)
+    blocks = block_search.document_blocks(docs.coalesce(2)).persist()
+    entries = sum(len(e) for _, e in rows)
+    # an entry takes 12 bytes, and each document a few for its id
+    assert blocks.selectExpr("sum(octet_length(docs))").first()[0] < 16 * entries
+    wanted = spark.createDataFrame([(7,), (7,), (2999,), (5000,)], "doc_id long")
+    for most in (10, 1):  # ids sent to all tasks, then joined
+        monkeypatch.setattr(block_search, "BROADCAST_DOCS", most)
+        found = block_search.vectors_of(blocks, wanted).collect()
+        assert sorted((r.doc_id, [tuple(e) for e in r.entries]) for r in found) == [rows[7], rows[2999]]
